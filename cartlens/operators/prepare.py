@@ -10,7 +10,7 @@ rows and is broadcast back onto the orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions import (
@@ -18,52 +18,62 @@ from cartlens.functions import (
     parse_amount,
     parse_integer,
     parse_timestamp_strict,
+    present,
     weekday_name,
 )
 from cartlens.functions.money import exact_mean
+from cartlens.schemas import PREPARED_ORDERS_SCHEMA
+
+
+def typed_event_columns() -> dict[str, Column]:
+    """Typed event columns as expressions over the landed text columns."""
+    ts = parse_timestamp_strict("datetime")
+    return {
+        "datetime": ts,
+        "user_id": parse_integer("user_id"),
+        "event_name": present("event_name"),
+        "page": present("page"),
+        "product_id": parse_integer("product_id"),
+        "order_id": parse_integer("order_id"),
+        "month": month_number(ts),
+        "weekday": weekday_name(ts),
+    }
+
+
+def typed_order_columns() -> dict[str, Column]:
+    """Typed order columns (without the monthly mean) over the landed text columns."""
+    ts = parse_timestamp_strict("datetime")
+    return {
+        "datetime": ts,
+        "user_id": parse_integer("user_id"),
+        "product_id": parse_integer("product_id"),
+        "order_id": parse_integer("order_id"),
+        "revenue": parse_amount("revenue"),
+        "month": month_number(ts),
+        "weekday": weekday_name(ts),
+    }
 
 
 def type_events(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
     """Typed event columns; `keep_landing` also carries source_file and received_at."""
-    ts = parse_timestamp_strict("datetime")
-    cols = [
-        ts.alias("datetime"),
-        parse_integer("user_id").alias("user_id"),
-        F.col("event_name"),
-        F.col("page"),
-        parse_integer("product_id").alias("product_id"),
-        parse_integer("order_id").alias("order_id"),
-    ]
-    typed = raw.select(*cols, *([F.col("source_file"), F.col("received_at")] if keep_landing else []))
-    calendar = [month_number("datetime").alias("month"), weekday_name("datetime").alias("weekday")]
-    order = ["datetime", "user_id", "event_name", "page", "product_id", "order_id"]
-    tail = ["source_file", "received_at"] if keep_landing else []
-    return typed.select(*order, *calendar, *tail)
+    landing = [F.col("source_file"), F.col("received_at")] if keep_landing else []
+    return raw.select(*[e.alias(n) for n, e in typed_event_columns().items()], *landing)
 
 
 def prepare_events(raw: DataFrame) -> DataFrame:
     """The prepared event log: one typed row per landed row.
 
-    datetime is exact yyyy-MM-dd HH:mm:ss or NULL; ids are exact 64-bit
-    integers or NULL; event_name and page are kept verbatim; month and
-    weekday follow datetime.
+    Missing-value tokens become NULL in every column. datetime is exact
+    yyyy-MM-dd HH:mm:ss or NULL; ids are exact 64-bit integers or NULL;
+    event_name and page are otherwise kept verbatim; month and weekday
+    follow datetime.
     """
     return type_events(raw)
 
 
 def type_orders(raw: DataFrame) -> DataFrame:
     """Typed order columns with month and weekday, before the monthly mean."""
-    return raw.select(
-        parse_timestamp_strict("datetime").alias("datetime"),
-        parse_integer("user_id").alias("user_id"),
-        parse_integer("product_id").alias("product_id"),
-        parse_integer("order_id").alias("order_id"),
-        parse_amount("revenue").alias("revenue"),
-    ).select(
-        "*",
-        month_number("datetime").alias("month"),
-        weekday_name("datetime").alias("weekday"),
-    )
+    return raw.select(*[e.alias(n) for n, e in typed_order_columns().items()])
 
 
 def monthly_mean_revenue(typed_orders: DataFrame, keys: tuple[str, ...] = ("month",)) -> DataFrame:
@@ -86,15 +96,12 @@ def prepare_orders(raw: DataFrame) -> DataFrame:
     The monthly means are one row per month number (at most twelve), so they
     are broadcast to the orders instead of shuffling the orders by month.
     """
-    typed = type_orders(raw)
-    means = monthly_mean_revenue(typed)
-    return typed.join(F.broadcast(means), "month", "left").select(
-        "datetime",
-        "user_id",
-        "product_id",
-        "order_id",
-        "revenue",
-        "month",
-        "weekday",
-        "average_revenue_for_month",
+    return with_monthly_mean(type_orders(raw))
+
+
+def with_monthly_mean(typed_orders: DataFrame) -> DataFrame:
+    """Typed orders with their month's mean revenue on every row."""
+    means = monthly_mean_revenue(typed_orders)
+    return typed_orders.join(F.broadcast(means), "month", "left").select(
+        *PREPARED_ORDERS_SCHEMA.fieldNames()
     )

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.operators import funnels, prepare, revenue, traffic
+from cartlens import schemas
+from cartlens.operators import funnels, prepare, profiling, quality, revenue, traffic
 from cartlens.sources import tables
 
 
@@ -126,3 +127,122 @@ def events_by_page_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step event counts and distinct users per day of the week."""
     return traffic.traffic_by_weekday(prepared_events(spark, data_dir))
+
+
+# Profiling
+
+
+def repeated_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed event rows delivered more than once, with their number of copies."""
+    return profiling.repeated_event_rows(tables.raw_events(spark, data_dir))
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unusable cells per landed column of events and orders."""
+    return profiling.null_profile(tables.raw_events(spark, data_dir), tables.raw_orders(spark, data_dir))
+
+
+def bad_timestamp_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct time texts not in the exact layout, and whether they parse leniently."""
+    return profiling.bad_timestamp_values(tables.raw_events(spark, data_dir), tables.raw_orders(spark, data_dir))
+
+
+def unknown_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct event names and pages outside the accepted lists, with counts."""
+    rules = quality.select_rules(load_rules(spark, data_dir), table=schemas.EVENTS, kinds=("accepted_values",))
+    accepted: dict[str, tuple[str, ...]] = {}
+    for r in rules:
+        accepted.setdefault(r.column_name, r.allowed or ())
+    return profiling.unknown_values(tables.raw_events(spark, data_dir), accepted)
+
+
+def out_of_range_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct typed ids and revenues outside the advisory ranges, with counts."""
+    rules = quality.select_rules(load_rules(spark, data_dir), stage="raw", kinds=("range",))
+    ranges = [(r.table_name, r.column_name, r.min_value, r.max_value) for r in rules]
+    frames = {schemas.EVENTS: tables.raw_events(spark, data_dir), schemas.ORDERS: tables.raw_orders(spark, data_dir)}
+    return profiling.out_of_range_values(frames, ranges)
+
+
+def stray_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-purchase events carrying an order id, and whether the order exists."""
+    return profiling.stray_order_events(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+
+
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids found only among order lines or only among purchase events."""
+    return profiling.order_reconciliation(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+
+
+def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids on more than one order line."""
+    return profiling.duplicate_order_ids(typed_orders(spark, data_dir))
+
+
+def double_counted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids logged by more than one purchase event."""
+    return profiling.double_counted_orders(prepared_events(spark, data_dir))
+
+
+def landing_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows, arrival window and event-time range."""
+    return profiling.landing_file_summary(tables.raw_events(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """Per landing date: rows, late rows, rows timed after arrival, longest delay."""
+    return profiling.late_arrivals(tables.raw_events(spark, data_dir), lateness_seconds)
+
+
+# Rules and gates
+
+
+def load_rules(spark: SparkSession, data_dir: str) -> list[quality.Rule]:
+    """The rule set of a data folder (a small configuration table)."""
+    return quality.rules_from_frame(tables.read_table(spark, data_dir, schemas.RULES))
+
+
+def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {schemas.EVENTS: tables.raw_events(spark, data_dir), schemas.ORDERS: tables.raw_orders(spark, data_dir)}
+
+
+def raw_gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking landed-table rules as finding rows (lazy; does not raise)."""
+    rules = quality.select_rules(load_rules(spark, data_dir), stage="raw", blocking=True)
+    return quality.ordered(quality.landed_findings(landed_tables(spark, data_dir), rules))
+
+
+def raw_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking checks on the landed tables, one row per rule.
+
+    Returns the rows; `enforce_raw_gate` is the step that stops a run.
+    """
+    return raw_gate_findings(spark, data_dir)
+
+
+def enforce_raw_gate(spark: SparkSession, data_dir: str) -> list:
+    """Evaluate the raw gate and raise GateFailed (carrying the rows) if a rule fails."""
+    rows = raw_gate_findings(spark, data_dir).collect()
+    quality.enforce("raw", rows)
+    return rows
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisory rules on the landed tables, one row per rule; never stops the run."""
+    rules = quality.select_rules(load_rules(spark, data_dir), stage="raw", blocking=False)
+    return quality.ordered(quality.landed_findings(landed_tables(spark, data_dir), rules))
+
+
+def prepared_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocking checks on the prepared tables: non-empty and derived columns present."""
+    rules = quality.select_rules(load_rules(spark, data_dir), stage="prepared")
+    prepared = {schemas.EVENTS: prepared_events(spark, data_dir), schemas.ORDERS: prepared_orders(spark, data_dir)}
+    frames = [
+        quality.table_findings(df, [r for r in rules if r.table_name == t], typed=True)
+        for t, df in prepared.items()
+        if any(r.table_name == t for r in rules)
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return quality.ordered(out)

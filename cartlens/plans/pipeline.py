@@ -1,0 +1,308 @@
+"""The batch job: landed tables in, typed tables and reports published.
+
+Stages run in order and each evaluates its rules from the rule table:
+
+1. raw       landed text: required columns, parseable times, present values
+             (blocking) and the advisory report;
+2. prepare   event and order times in the exact layout (blocking);
+3. prepared  typed tables are non-empty and carry their derived columns;
+4. stored    stored tables match the prepared row counts, order ids are
+             unique, required values are present.
+
+A failed blocking rule stops the run: later stages are not evaluated and
+nothing becomes visible. Everything a run writes goes to folders of its own
+and is published by one commit at the very end (see
+`cartlens.sources.publish`), so a crash or a failed gate at any point leaves
+the previous run's outputs current, and a rerun simply starts a new run.
+Landed tables are scanned once per stage; the raw and prepare rules share
+one aggregate per table.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from cartlens import schemas
+from cartlens.operators import funnels, prepare, quality, quarantine, revenue, traffic
+from cartlens.plans import jobs
+from cartlens.sources import tables
+from cartlens.sources.publish import Publication
+
+# Dataset names under the output root.
+PREPARED_EVENTS = "prepared_events"
+PREPARED_ORDERS = "prepared_orders"
+STORED_EVENTS = "stored_events"
+STORED_ORDERS = "stored_orders"
+EVENTS_WITH_REVENUE_CSV = "events_with_revenue"
+QUARANTINED_EVENTS = "quarantined_events"
+QUARANTINED_ORDERS = "quarantined_orders"
+REPORTS = ("funnel_overall", "funnel_by_user", "weekly_revenue", "page_views")
+
+STORED = {schemas.EVENTS: STORED_EVENTS, schemas.ORDERS: STORED_ORDERS}
+PREPARED = {schemas.EVENTS: PREPARED_EVENTS, schemas.ORDERS: PREPARED_ORDERS}
+
+
+def build_reports(events: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The four published reports from prepared (or stored) events and orders."""
+    return {
+        "funnel_overall": funnels.funnel_overall(events),
+        "funnel_by_user": funnels.funnel_by_user(events),
+        "weekly_revenue": revenue.weekly_revenue(events, orders),
+        "page_views": traffic.page_views(events),
+    }
+
+
+def _rows_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
+    return spark.createDataFrame([tuple(r) for r in rows], schema)
+
+
+# Writing jobs
+
+
+def prepare_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Type the landed events, publish them as the prepared events table, return it."""
+    pub = Publication(spark, root)
+    pub.write(PREPARED_EVENTS, jobs.prepared_events(spark, data_dir))
+    pub.commit()
+    return pub.read(PREPARED_EVENTS)
+
+
+def prepare_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Type the landed orders, publish them as the prepared orders table, return it."""
+    pub = Publication(spark, root)
+    pub.write(PREPARED_ORDERS, jobs.prepared_orders(spark, data_dir))
+    pub.commit()
+    return pub.read(PREPARED_ORDERS)
+
+
+def events_with_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Join events to order revenue, export as CSV with a header, return the exported rows."""
+    rows = revenue.events_with_revenue(jobs.prepared_events(spark, data_dir), jobs.prepared_orders(spark, data_dir))
+    pub = Publication(spark, root)
+    pub.write(EVENTS_WITH_REVENUE_CSV, rows, fmt="csv")
+    pub.commit()
+    return pub.read(EVENTS_WITH_REVENUE_CSV)
+
+
+def event_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish loadable events as prepared events and the rest to quarantine; return the quarantine."""
+    accepted, held = quarantine.split_events(tables.raw_events(spark, data_dir))
+    pub = Publication(spark, root)
+    pub.write(PREPARED_EVENTS, accepted)
+    pub.write(QUARANTINED_EVENTS, held)
+    pub.commit()
+    return pub.read(QUARANTINED_EVENTS)
+
+
+def order_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish loadable orders as prepared orders and the rest to quarantine; return the quarantine."""
+    accepted, held = quarantine.split_orders(tables.raw_orders(spark, data_dir))
+    pub = Publication(spark, root)
+    pub.write(PREPARED_ORDERS, accepted)
+    pub.write(QUARANTINED_ORDERS, held)
+    pub.commit()
+    return pub.read(QUARANTINED_ORDERS)
+
+
+def _guard_required(df: DataFrame, table: str) -> DataFrame:
+    """Fail the write on the first NULL in a column the stored table requires."""
+    required = set(schemas.STORED_REQUIRED[table])
+    return df.select(
+        *[
+            F.coalesce(F.col(c), F.raise_error(F.lit(f"{table}.{c} is NULL; stored tables require it"))).alias(c)
+            if c in required
+            else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
+def load_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load prepared events and orders into the stored tables; fail on a missing required value.
+
+    The NULL check runs inside the write itself, so there is no extra pass;
+    a failing row aborts the job before the commit, the folders written so
+    far are removed, and neither stored table changes.
+    """
+    prepared = {schemas.EVENTS: jobs.prepared_events(spark, data_dir), schemas.ORDERS: jobs.prepared_orders(spark, data_dir)}
+    pub = Publication(spark, root)
+    written = {}
+    try:
+        for table, df in prepared.items():
+            written[table] = pub.write(STORED[table], _guard_required(df, table)).metrics["rows"]
+        pub.commit()
+    finally:
+        pub.abandon()
+    return _rows_frame(spark, list(written.items()), "table_name string, rows_written bigint")
+
+
+def stored_findings(stored: dict[str, DataFrame], prepared_counts: dict[str, int], rules: list[quality.Rule]) -> list:
+    """Evaluate stored-stage rules; returns finding rows (with rule_id) in rule order."""
+    out = []
+    simple = [r for r in rules if r.rule in ("not_null", "non_empty", "required_columns")]
+    for table, df in stored.items():
+        own = [r for r in simple if r.table_name == table]
+        if own:
+            out.extend(quality.table_findings(df, own, typed=True).collect())
+    extra = []
+    for r in rules:
+        if r.rule == "row_count_matches":
+            v = abs(stored[r.table_name].count() - prepared_counts[r.table_name])
+        elif r.rule == "unique":
+            df = stored[r.table_name]
+            v = (
+                df.where(F.col(r.column_name).isNotNull())
+                .groupBy(r.column_name)
+                .count()
+                .where(F.col("count") > 1)
+                .count()
+                if r.column_name in df.columns
+                else None
+            )
+        else:
+            continue
+        extra.append(
+            Row(rule_id=r.rule_id, table_name=r.table_name, rule=r.rule, column_name=r.column_name,
+                severity=r.severity, violations=v, passed=v == 0 if v is not None else False)
+        )
+    return sorted(out + extra, key=lambda row: row.rule_id)
+
+
+def loaded_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Blocking checks on freshly loaded stored tables, one row per rule.
+
+    The prepared tables are loaded into stored tables of a run that is never
+    published (its folders are removed afterwards), and the stored-stage
+    rules are evaluated on what was actually written.
+    """
+    rules = quality.select_rules(jobs.load_rules(spark, data_dir), stage="stored")
+    prepared = {schemas.EVENTS: jobs.prepared_events(spark, data_dir), schemas.ORDERS: jobs.prepared_orders(spark, data_dir)}
+    pub = Publication(spark, root)
+    try:
+        counts = {t: pub.write(STORED[t], df).metrics["rows"] for t, df in prepared.items()}
+        stored = {t: pub.read(STORED[t]) for t in prepared}
+        rows = stored_findings(stored, counts, rules)
+    finally:
+        pub.abandon()
+    return _rows_frame(spark, [tuple(r)[1:] for r in rows], schemas.FINDINGS_SCHEMA)
+
+
+REPORT_ORDER = {
+    "funnel_by_user": [F.col("view_to_purchase_pct").desc_nulls_last(), F.col("user_id")],
+    "weekly_revenue": [F.col("year"), F.col("week")],
+    "page_views": [F.col("views").desc(), F.col("page")],
+}
+
+
+def read_report(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """A published report in its stated row order."""
+    from cartlens.sources.publish import read_published
+
+    df = read_published(spark, name, root)
+    return df.orderBy(*REPORT_ORDER[name]) if name in REPORT_ORDER else df
+
+
+def _publish_reports(pub: Publication, reports: dict[str, DataFrame]) -> dict[str, int]:
+    # Reports are written sorted: part files hold consecutive ranges in order.
+    return {name: pub.write(name, df).metrics["rows"] for name, df in reports.items()}
+
+
+def report_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the four reports together, replacing the previous ones; return their row counts."""
+    reports = build_reports(jobs.prepared_events(spark, data_dir), jobs.prepared_orders(spark, data_dir))
+    pub = Publication(spark, root)
+    try:
+        counts = _publish_reports(pub, reports)
+        pub.commit()
+    finally:
+        pub.abandon()
+    return _rows_frame(spark, list(counts.items()), "report string, rows bigint")
+
+
+@dataclass
+class RunResult:
+    """Outcome of one batch run: the evaluated rules and where the run stopped."""
+
+    findings: DataFrame
+    failed_stage: str | None
+    run_id: str
+
+    def raise_if_failed(self) -> None:
+        if self.failed_stage:
+            rows = self.findings.collect()
+            raise quality.GateFailed(self.failed_stage, rows)
+
+
+def run_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> RunResult:
+    """Run all stages; publish prepared and stored tables, the CSV export and the reports.
+
+    Returns every evaluated rule row (with its stage). When a stage has a
+    failed blocking rule the run stops there, publishes nothing and reports
+    `failed_stage`; call `raise_if_failed()` to turn that into an error.
+    """
+    rules = jobs.load_rules(spark, data_dir)
+    raw = jobs.landed_tables(spark, data_dir)
+    pub = Publication(spark, root)
+    evaluated: list[tuple] = []
+    failed = None
+
+    def record(stage: str, rows: list) -> bool:
+        nonlocal failed
+        evaluated.extend((stage, *tuple(r)[1:]) for r in rows)
+        if any(r.severity == "blocking" and not r.passed for r in rows):
+            failed = stage
+        return failed is None
+
+    try:
+        early = quality.select_rules(rules, stage="raw") + quality.select_rules(rules, stage="prepare")
+        early_rows = quality.collect_findings(quality.landed_findings(raw, early))
+        raw_ids = {r.rule_id for r in rules if r.stage == "raw"}
+        ok = record("raw", [r for r in early_rows if r.rule_id in raw_ids])
+        ok = ok and record("prepare", [r for r in early_rows if r.rule_id not in raw_ids])
+        if ok:
+            pub.write(PREPARED_EVENTS, prepare.prepare_events(raw[schemas.EVENTS]))
+            pub.write(PREPARED_ORDERS, prepare.prepare_orders(raw[schemas.ORDERS]))
+            prepared = {t: pub.read(PREPARED[t]) for t in PREPARED}
+            stage_rules = quality.select_rules(rules, stage="prepared")
+            rows = []
+            for t, df in prepared.items():
+                own = [r for r in stage_rules if r.table_name == t]
+                if own:
+                    rows.extend(quality.table_findings(df, own, typed=True).collect())
+            ok = record("prepared", sorted(rows, key=lambda r: r.rule_id))
+        if ok:
+            counts = {t: pub.write(STORED[t], prepared[t]).metrics["rows"] for t in STORED}
+            stored = {t: pub.read(STORED[t]) for t in STORED}
+            ok = record("stored", stored_findings(stored, counts, quality.select_rules(rules, stage="stored")))
+        if ok:
+            events, orders = stored[schemas.EVENTS], stored[schemas.ORDERS]
+            pub.write(EVENTS_WITH_REVENUE_CSV, revenue.events_with_revenue(events, orders), fmt="csv")
+            _publish_reports(pub, build_reports(events, orders))
+            pub.commit()
+    finally:
+        pub.abandon()
+    findings = _rows_frame(spark, evaluated, schemas.STAGED_FINDINGS_SCHEMA)
+    return RunResult(findings, failed, pub.run_id)
+
+
+def end_to_end_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole batch job; returns the evaluated rule rows.
+
+    The rows show where a failed run stopped (a blocking row with
+    passed = false); `run_batch(...).raise_if_failed()` is the form that
+    fails the calling job.
+    """
+    return run_batch(spark, data_dir, root).findings
+
+
+def rerun_after_stop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the job again after a crash or a failed gate.
+
+    A stopped run never committed, so its folders are invisible and a new
+    run replaces nothing until it commits; the outputs then equal those of
+    one uninterrupted run, and running twice publishes identical data.
+    """
+    return run_batch(spark, data_dir, root).findings
