@@ -64,7 +64,8 @@ def _pairs_by_event_keys(events: DataFrame, orders: DataFrame, keys: dict[str, C
     )
 
 
-def _running_total(df: DataFrame, value: str, order: list[str], name: str) -> DataFrame:
+def running_total(df: DataFrame, value: str, order: list[str], name: str) -> DataFrame:
+    """Add `name`, the sum of `value` over all rows up to this one in `order`."""
     # A window without partitioning runs in one task; the input here is one
     # row per calendar period (about 54 weeks or 12 months a year), so it
     # stays tiny whatever the data volume.
@@ -85,7 +86,7 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     weekly = pairs.groupBy("year", "week").agg(
         F.min("min_month").alias("month"), F.sum("revenue").alias("weekly_revenue")
     )
-    out = _running_total(weekly, "weekly_revenue", ["year", "week"], "cumulative_revenue")
+    out = running_total(weekly, "weekly_revenue", ["year", "week"], "cumulative_revenue")
     return out.select(
         "year",
         "month",
@@ -102,7 +103,7 @@ def revenue_by_month(events: DataFrame, orders: DataFrame) -> DataFrame:
     monthly = pairs.groupBy("year", "month").agg(
         F.sum("pairs").alias("purchases"), F.sum("revenue").alias("monthly_revenue")
     )
-    out = _running_total(monthly, "monthly_revenue", ["year", "month"], "cumulative_revenue")
+    out = running_total(monthly, "monthly_revenue", ["year", "month"], "cumulative_revenue")
     return out.select(
         "year",
         "month",

@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import schemas
-from cartlens.operators import funnels, prepare, quality, quarantine, revenue, traffic
+from cartlens.operators import funnels, prepare, quality, quarantine, revenue, traffic, upsert
 from cartlens.plans import jobs
 from cartlens.sources import tables
-from cartlens.sources.publish import Publication
+from cartlens.sources.publish import Publication, current_versions, read_published
 
 # Dataset names under the output root.
 PREPARED_EVENTS = "prepared_events"
@@ -39,6 +39,7 @@ STORED_ORDERS = "stored_orders"
 EVENTS_WITH_REVENUE_CSV = "events_with_revenue"
 QUARANTINED_EVENTS = "quarantined_events"
 QUARANTINED_ORDERS = "quarantined_orders"
+CURRENT_ORDERS = "current_orders"
 REPORTS = ("funnel_overall", "funnel_by_user", "weekly_revenue", "page_views")
 
 STORED = {schemas.EVENTS: STORED_EVENTS, schemas.ORDERS: STORED_ORDERS}
@@ -199,8 +200,6 @@ REPORT_ORDER = {
 
 def read_report(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """A published report in its stated row order."""
-    from cartlens.sources.publish import read_published
-
     df = read_published(spark, name, root)
     return df.orderBy(*REPORT_ORDER[name]) if name in REPORT_ORDER else df
 
@@ -306,3 +305,24 @@ def rerun_after_stop(spark: SparkSession, data_dir: str, root: str | None = None
     one uninterrupted run, and running twice publishes identical data.
     """
     return run_batch(spark, data_dir, root).findings
+
+
+def order_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the landed order export into the keyed current orders table; return the new table.
+
+    The export is typed as in prepare_orders; the merged table is published
+    as a new version, so readers switch from the old table to the new one
+    in one step.
+    """
+    export = jobs.prepared_orders(spark, data_dir)
+    if CURRENT_ORDERS in current_versions(spark, root):
+        current = read_published(spark, CURRENT_ORDERS, root)
+    else:
+        current = spark.createDataFrame([], export.schema)
+    pub = Publication(spark, root)
+    try:
+        pub.write(CURRENT_ORDERS, upsert.upsert_orders(current, export))
+        pub.commit()
+    finally:
+        pub.abandon()
+    return pub.read(CURRENT_ORDERS)
