@@ -28,7 +28,12 @@ def to_double(c: Column) -> Column:
     return c.cast("double")
 
 
+def ratio(total: Column, count: Column) -> Column:
+    """An exact decimal total divided by a count, in double; NULL for a zero count."""
+    return F.try_divide(to_double(total), count.cast("double"))
+
+
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values, via an exact sum, as double."""
+    """Mean of the non-NULL values: exact sum, then one double division."""
     c = F.col(c) if isinstance(c, str) else c
-    return to_double(F.try_divide(exact_sum(c), F.count(c).cast("decimal(20,0)")))
+    return ratio(exact_sum(c), F.count(c))

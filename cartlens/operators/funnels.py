@@ -25,6 +25,8 @@ from cartlens.functions import (
     pct_scaled_first,
     year_text,
 )
+from cartlens.functions import sql_text
+from cartlens.operators.prepare import PREPARED_EVENTS_SQL
 from cartlens.schemas import FUNNEL_STEPS
 
 # Output names: per-step distinct users and per-step event counts.
@@ -131,3 +133,67 @@ def funnel_overall_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         for s in FUNNEL_STEPS
     ]
     return _with_overall_rates(events.agg(*counts), ())
+
+
+# Reference SQL (DuckDB, over views named after the landed tables), used by
+# the tests to check the jobs above on an independent engine.
+
+_EVENTS = f"e AS ({PREPARED_EVENTS_SQL})"
+_STEP_USERS = ",\n       ".join(
+    f"COUNT(DISTINCT CASE WHEN event_name = '{s}' THEN user_id END) AS {s}_users" for s in FUNNEL_STEPS
+)
+_STEP_COUNTS = ",\n       ".join(
+    f"COUNT(*) FILTER (WHERE event_name = '{s}') AS {COUNT_COLUMNS[s]}" for s in FUNNEL_STEPS
+)
+_USER_RATES = ",\n       ".join(
+    f"{sql_text.pct_scaled_first(n + '_users', d + '_users')} AS {name}" for name, n, d in STEP_RATES
+)
+_COUNT_RATES = ",\n       ".join(
+    f"{sql_text.pct_divided_first(COUNT_COLUMNS[n], COUNT_COLUMNS[d])} AS {name}" for name, n, d in STEP_RATES
+)
+_USERS = "view_users, click_users, add_users, purchase_users"
+
+FUNNEL_OVERALL_SQL = f"""
+WITH {_EVENTS},
+s AS (SELECT {_STEP_USERS} FROM e)
+SELECT {_USERS},
+       {_USER_RATES}
+FROM s
+"""
+
+FUNNEL_BY_USER_SQL = f"""
+WITH {_EVENTS},
+c AS (SELECT user_id, {_STEP_COUNTS} FROM e WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT user_id, views, clicks, adds, purchases,
+       {_COUNT_RATES}
+FROM c
+ORDER BY view_to_purchase_pct DESC NULLS LAST, user_id
+"""
+
+
+def _grouped_funnel_sql(keys: dict[str, str], where: str, order: str) -> str:
+    key_list = ", ".join(f"{expr} AS {name}" for name, expr in keys.items())
+    names = ", ".join(keys)
+    return f"""
+WITH {_EVENTS},
+s AS (SELECT {key_list}, {_STEP_USERS} FROM e WHERE {where} GROUP BY ALL)
+SELECT {names}, {_USERS},
+       {_USER_RATES}
+FROM s
+ORDER BY {order}
+"""
+
+
+FUNNEL_BY_WEEK_SQL = _grouped_funnel_sql(
+    {"year": "strftime(datetime, '%Y')", "week": "strftime(datetime, '%W')"},
+    "datetime IS NOT NULL",
+    "year, week",
+)
+FUNNEL_BY_MONTH_SQL = _grouped_funnel_sql(
+    {"year": "strftime(datetime, '%Y')", "month": "strftime(datetime, '%m')"},
+    "datetime IS NOT NULL",
+    "year, month",
+)
+FUNNEL_BY_PRODUCT_SQL = _grouped_funnel_sql(
+    {"product_id": "product_id"}, "product_id IS NOT NULL", "purchase_users DESC, product_id"
+)

@@ -21,6 +21,7 @@ from cartlens.functions import (
     present,
     weekday_name,
 )
+from cartlens.functions import sql_text
 from cartlens.functions.money import exact_mean
 from cartlens.schemas import PREPARED_ORDERS_SCHEMA
 
@@ -105,3 +106,26 @@ def with_monthly_mean(typed_orders: DataFrame) -> DataFrame:
     return typed_orders.join(F.broadcast(means), "month", "left").select(
         *PREPARED_ORDERS_SCHEMA.fieldNames()
     )
+
+
+# Reference SQL (DuckDB, over views named after the landed tables), used by
+# the tests to check the jobs above on an independent engine.
+
+PREPARED_EVENTS_SQL = sql_text.typed_events_sql()
+
+MONTHLY_MEAN_REVENUE_SQL = f"""
+WITH o AS ({sql_text.typed_orders_sql()})
+SELECT month,
+       CAST({sql_text.money_sum('revenue')} AS DOUBLE) / COUNT(revenue) AS average_revenue_for_month
+FROM o
+WHERE month IS NOT NULL AND revenue IS NOT NULL
+GROUP BY month
+"""
+
+PREPARED_ORDERS_SQL = f"""
+WITH o AS ({sql_text.typed_orders_sql()}),
+m AS ({MONTHLY_MEAN_REVENUE_SQL})
+SELECT o.datetime, o.user_id, o.product_id, o.order_id, o.revenue, o.month, o.weekday,
+       m.average_revenue_for_month
+FROM o LEFT JOIN m ON o.month = m.month
+"""

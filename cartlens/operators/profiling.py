@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens import schemas
+from cartlens.functions import sql_text
 from cartlens.functions import (
     is_missing,
     parse_amount,
@@ -285,3 +286,149 @@ def late_arrivals(raw_events: DataFrame, lateness_seconds: int = 3600) -> DataFr
         )
         .orderBy("landing_date")
     )
+
+
+# Reference SQL (DuckDB, over views named after the landed tables), used by
+# the tests to check the jobs above on an independent engine.
+
+_RAW_EVENT_LIST = ", ".join(RAW_EVENT_ALL_COLUMNS)
+
+REPEATED_EVENT_ROWS_SQL = f"""
+SELECT {_RAW_EVENT_LIST}, COUNT(*) AS copies
+FROM shop_events GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+
+def _null_profile_part(table: str, column: str, unusable: str) -> str:
+    missing = f"{column} IS NULL" if column == "received_at" else sql_text.missing(column)
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, COUNT(*) AS rows, "
+        f"COUNT(*) FILTER (WHERE {missing}) AS missing, {unusable} AS unusable FROM {table}"
+    )
+
+
+def _unusable_sql(table: str, column: str) -> str:
+    typed = {
+        "datetime": sql_text.strict_ts,
+        "user_id": sql_text.integer,
+        "product_id": sql_text.integer,
+        "order_id": sql_text.integer,
+        "revenue": sql_text.amount,
+    }
+    if column not in typed:
+        return "CAST(0 AS BIGINT)"
+    return f"COUNT(*) FILTER (WHERE NOT {sql_text.missing(column)} AND {typed[column](column)} IS NULL)"
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    [_null_profile_part(schemas.EVENTS, c, _unusable_sql(schemas.EVENTS, c)) for c in RAW_EVENT_ALL_COLUMNS]
+    + [_null_profile_part(schemas.ORDERS, c, _unusable_sql(schemas.ORDERS, c)) for c in schemas.RAW_ORDER_COLUMNS]
+)
+
+BAD_TIMESTAMP_VALUES_SQL = f"""
+WITH b AS (
+  SELECT 'shop_events' AS table_name, datetime AS value FROM shop_events
+  UNION ALL
+  SELECT 'shop_orders', datetime FROM shop_orders
+)
+SELECT table_name, value, COUNT(*) AS rows, {sql_text.lenient_ts('value')} IS NOT NULL AS lenient
+FROM b
+WHERE NOT {sql_text.missing('value')} AND {sql_text.strict_ts('value')} IS NULL
+GROUP BY table_name, value
+"""
+
+_EVENT_CELLS = "\n  UNION ALL\n  ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value FROM shop_events" for c in schemas.RAW_EVENT_COLUMNS
+)
+
+UNKNOWN_VALUES_SQL = f"""
+WITH r AS (
+  SELECT column_name, allowed FROM quality_rules
+  WHERE rule = 'accepted_values' AND table_name = 'shop_events'
+),
+cells AS (
+  {_EVENT_CELLS}
+)
+SELECT c.column_name, c.value, COUNT(*) AS rows
+FROM cells c JOIN r ON c.column_name = r.column_name
+WHERE NOT {sql_text.missing('c.value')} AND NOT list_contains(r.allowed, c.value)
+GROUP BY 1, 2
+"""
+
+_TYPED_CELLS = "\n  UNION ALL\n  ".join(
+    [f"SELECT 'shop_events' AS table_name, '{c}' AS column_name, CAST({sql_text.integer(c)} AS DOUBLE) AS value FROM shop_events"
+     for c in ("user_id", "product_id", "order_id")]
+    + [f"SELECT 'shop_orders', '{c}', CAST({sql_text.integer(c)} AS DOUBLE) FROM shop_orders"
+       for c in ("user_id", "product_id", "order_id")]
+    + [f"SELECT 'shop_orders', 'revenue', {sql_text.amount('revenue')} FROM shop_orders"]
+)
+
+OUT_OF_RANGE_VALUES_SQL = f"""
+WITH r AS (
+  SELECT table_name, column_name, min_value, max_value FROM quality_rules
+  WHERE stage = 'raw' AND rule = 'range'
+),
+cells AS (
+  {_TYPED_CELLS}
+)
+SELECT c.table_name, c.column_name, c.value, COUNT(*) AS rows
+FROM cells c JOIN r ON c.table_name = r.table_name AND c.column_name = r.column_name
+WHERE c.value IS NOT NULL
+  AND ((r.min_value IS NOT NULL AND c.value < r.min_value) OR (r.max_value IS NOT NULL AND c.value > r.max_value))
+GROUP BY 1, 2, 3
+"""
+
+_TYPED = f"""e AS ({sql_text.typed_events_sql()}),
+o AS ({sql_text.typed_orders_sql()})"""
+
+STRAY_ORDER_EVENTS_SQL = f"""
+WITH {_TYPED}
+SELECT user_id, datetime, event_name, page, product_id, order_id,
+       order_id IN (SELECT order_id FROM o WHERE order_id IS NOT NULL) AS order_found
+FROM e
+WHERE order_id IS NOT NULL AND event_name IS DISTINCT FROM 'purchase'
+"""
+
+ORDER_RECONCILIATION_SQL = f"""
+WITH {_TYPED},
+a AS (SELECT DISTINCT order_id FROM o WHERE order_id IS NOT NULL),
+b AS (SELECT DISTINCT order_id FROM e WHERE event_name = 'purchase' AND order_id IS NOT NULL)
+SELECT order_id, 'events' AS missing_from FROM a WHERE order_id NOT IN (SELECT order_id FROM b)
+UNION ALL
+SELECT order_id, 'orders' FROM b WHERE order_id NOT IN (SELECT order_id FROM a)
+"""
+
+DUPLICATE_ORDER_IDS_SQL = f"""
+WITH {_TYPED}
+SELECT order_id, COUNT(*) AS row_count FROM o
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+DOUBLE_COUNTED_ORDERS_SQL = f"""
+WITH {_TYPED}
+SELECT order_id, COUNT(*) AS purchase_events FROM e
+WHERE event_name = 'purchase' AND order_id IS NOT NULL
+GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+LANDING_FILE_SUMMARY_SQL = f"""
+WITH r AS (SELECT source_file, received_at, {sql_text.strict_ts('datetime')} AS ts FROM shop_events)
+SELECT source_file, COUNT(*) AS rows, MIN(received_at) AS first_received_at,
+       MAX(received_at) AS last_received_at, MIN(ts) AS min_event_time, MAX(ts) AS max_event_time,
+       COUNT(*) FILTER (WHERE ts IS NULL) AS unparsed_rows
+FROM r GROUP BY source_file
+"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT CAST(received_at AS DATE) AS landing_date,
+         epoch_us(received_at) - epoch_us({sql_text.strict_ts('datetime')}) AS delay_us
+  FROM shop_events
+)
+SELECT landing_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE delay_us > CAST(3600000000 AS BIGINT)) AS late_rows,
+       COUNT(*) FILTER (WHERE delay_us < 0) AS early_rows,
+       COUNT(*) FILTER (WHERE delay_us IS NULL) AS unparsed_rows,
+       CAST(floor(MAX(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM r GROUP BY landing_date ORDER BY landing_date
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens import schemas
+from cartlens.functions import sql_text
 from cartlens.operators.prepare import typed_event_columns, typed_order_columns, with_monthly_mean
 
 # Columns checked for the quarantine reason, in the order they are reported.
@@ -57,3 +58,32 @@ def split_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
         raw_orders.select(*schemas.RAW_ORDER_COLUMNS), typed_order_columns(), ORDER_REASON_COLUMNS
     )
     return with_monthly_mean(accepted), quarantined
+
+
+# Reference SQL (DuckDB, over views named after the landed tables), used by
+# the tests to check the quarantined side on an independent engine.
+
+EVENT_QUARANTINE_SQL = f"""
+SELECT datetime, user_id, event_name, page, product_id, order_id, source_file, received_at, reason
+FROM (
+  SELECT *,
+    CASE WHEN {sql_text.strict_ts('datetime')} IS NULL THEN 'datetime'
+         WHEN {sql_text.integer('user_id')} IS NULL THEN 'user_id'
+         WHEN {sql_text.present('event_name')} IS NULL THEN 'event_name'
+         WHEN {sql_text.present('page')} IS NULL THEN 'page' END AS reason
+  FROM shop_events
+) WHERE reason IS NOT NULL
+"""
+
+ORDER_QUARANTINE_SQL = f"""
+SELECT datetime, user_id, product_id, order_id, revenue, reason
+FROM (
+  SELECT *,
+    CASE WHEN {sql_text.strict_ts('datetime')} IS NULL THEN 'datetime'
+         WHEN {sql_text.integer('user_id')} IS NULL THEN 'user_id'
+         WHEN {sql_text.integer('product_id')} IS NULL THEN 'product_id'
+         WHEN {sql_text.integer('order_id')} IS NULL THEN 'order_id'
+         WHEN {sql_text.amount('revenue')} IS NULL THEN 'revenue' END AS reason
+  FROM shop_orders
+) WHERE reason IS NOT NULL
+"""

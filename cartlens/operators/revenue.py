@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import monday_week_text, month_text, year_text
-from cartlens.functions.money import MONEY_DECIMAL, exact_sum
+from cartlens.functions import sql_text
+from cartlens.functions.money import MONEY_DECIMAL, exact_sum, ratio
+from cartlens.operators.prepare import PREPARED_ORDERS_SQL
 
 
 def purchase_events(events: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def revenue_by_weekday(events: DataFrame, orders: DataFrame) -> DataFrame:
         "weekday",
         "purchases",
         F.col("revenue").cast("double").alias("revenue"),
-        F.try_divide(F.col("revenue"), F.col("purchases").cast("decimal(20,0)")).cast("double").alias("mean_revenue"),
+        ratio(F.col("revenue"), F.col("purchases")).alias("mean_revenue"),
     )
 
 
@@ -197,3 +199,73 @@ def events_with_revenue(events: DataFrame, prepared_orders: DataFrame) -> DataFr
     )
     cols = list(EVENTS_WITH_REVENUE_COLUMNS)
     return keyed.select(*cols).unionByName(unkeyed.select(*cols))
+
+
+# Reference SQL (DuckDB, over views named after the landed tables), used by
+# the tests to check the jobs above on an independent engine. These state
+# the pairs directly, a join of every purchase event with every order line.
+
+_PAIRS = f"""e AS ({sql_text.typed_events_sql()}),
+o AS ({sql_text.typed_orders_sql()}),
+p AS (
+  SELECT e.datetime, e.user_id, e.weekday, o.product_id AS order_product_id, o.revenue
+  FROM e JOIN o ON e.order_id = o.order_id
+  WHERE e.event_name = 'purchase' AND e.datetime IS NOT NULL AND o.revenue IS NOT NULL
+)"""
+
+WEEKLY_REVENUE_SQL = f"""
+WITH {_PAIRS},
+w AS (
+  SELECT strftime(datetime, '%Y') AS year, strftime(datetime, '%W') AS week,
+         MIN(strftime(datetime, '%m')) AS month, {sql_text.money_sum('revenue')} AS rev
+  FROM p GROUP BY 1, 2
+)
+SELECT year, month, week, CAST(rev AS DOUBLE) AS weekly_revenue,
+       CAST(SUM(rev) OVER (ORDER BY year, week ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         AS cumulative_revenue
+FROM w ORDER BY year, week
+"""
+
+REVENUE_BY_MONTH_SQL = f"""
+WITH {_PAIRS},
+m AS (
+  SELECT strftime(datetime, '%Y') AS year, strftime(datetime, '%m') AS month,
+         COUNT(*) AS purchases, {sql_text.money_sum('revenue')} AS rev
+  FROM p GROUP BY 1, 2
+)
+SELECT year, month, purchases, CAST(rev AS DOUBLE) AS monthly_revenue,
+       CAST(SUM(rev) OVER (ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         AS cumulative_revenue
+FROM m ORDER BY year, month
+"""
+
+REVENUE_BY_WEEKDAY_SQL = f"""
+WITH {_PAIRS}
+SELECT weekday, COUNT(*) AS purchases, CAST({sql_text.money_sum('revenue')} AS DOUBLE) AS revenue,
+       CAST({sql_text.money_sum('revenue')} AS DOUBLE) / COUNT(*) AS mean_revenue
+FROM p GROUP BY weekday
+"""
+
+PRODUCT_REVENUE_SQL = f"""
+WITH {_PAIRS}
+SELECT order_product_id AS product_id, COUNT(*) AS purchases,
+       CAST({sql_text.money_sum('revenue')} AS DOUBLE) AS revenue
+FROM p WHERE order_product_id IS NOT NULL
+GROUP BY 1 ORDER BY revenue DESC, product_id
+"""
+
+USER_REVENUE_SQL = f"""
+WITH {_PAIRS}
+SELECT user_id, COUNT(*) AS purchases, CAST({sql_text.money_sum('revenue')} AS DOUBLE) AS revenue,
+       MIN(datetime) AS first_purchase, MAX(datetime) AS last_purchase
+FROM p WHERE user_id IS NOT NULL
+GROUP BY 1 ORDER BY revenue DESC, user_id
+"""
+
+EVENTS_WITH_REVENUE_SQL = f"""
+WITH e AS ({sql_text.typed_events_sql()}),
+o AS ({PREPARED_ORDERS_SQL})
+SELECT e.user_id, e.datetime, e.weekday, e.month, e.event_name, e.page,
+       o.revenue, o.average_revenue_for_month
+FROM e LEFT JOIN o ON e.order_id = o.order_id
+"""

@@ -44,12 +44,15 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
-# CSV exports: header row and the shop's plain timestamp layout.
+# CSV exports: header row, the shop's plain timestamp layout, and text kept
+# exactly (Spark trims surrounding white space by default).
 CSV_OPTIONS = {
     "header": "true",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
