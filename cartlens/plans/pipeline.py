@@ -191,17 +191,20 @@ def loaded_gate(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return _rows_frame(spark, [tuple(r)[1:] for r in rows], schemas.FINDINGS_SCHEMA)
 
 
-REPORT_ORDER = {
-    "funnel_by_user": [F.col("view_to_purchase_pct").desc_nulls_last(), F.col("user_id")],
-    "weekly_revenue": [F.col("year"), F.col("week")],
-    "page_views": [F.col("views").desc(), F.col("page")],
-}
+def report_order(name: str) -> list:
+    """The stated row order of a published report (empty when it has none)."""
+    return {
+        "funnel_by_user": [F.col("view_to_purchase_pct").desc_nulls_last(), F.col("user_id")],
+        "weekly_revenue": [F.col("year"), F.col("week")],
+        "page_views": [F.col("views").desc(), F.col("page")],
+    }.get(name, [])
 
 
 def read_report(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
     """A published report in its stated row order."""
     df = read_published(spark, name, root)
-    return df.orderBy(*REPORT_ORDER[name]) if name in REPORT_ORDER else df
+    order = report_order(name)
+    return df.orderBy(*order) if order else df
 
 
 def _publish_reports(pub: Publication, reports: dict[str, DataFrame]) -> dict[str, int]:

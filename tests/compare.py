@@ -25,6 +25,10 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
+def ordered_rows(rows, digits: int = 6) -> list[tuple]:
+    return [tuple(_norm(v, digits) for v in r) for r in rows]
+
+
 def diff(spark_rows, reference_rows, digits: int = 6) -> tuple[Counter, Counter]:
     """(rows only Spark has, rows only the reference has), after rounding floats."""
     a, b = normalise(spark_rows, digits), normalise(reference_rows, digits)
