@@ -1,4 +1,9 @@
-"""Calendar expressions on zone-less event times."""
+"""Calendar expressions on zone-less event times.
+
+Everything is built from zone-free date fields (year, month, day of week),
+never by formatting: formatting a zone-less time goes through the session
+time zone, and plain field access is also cheaper per row.
+"""
 
 from __future__ import annotations
 
@@ -15,19 +20,31 @@ def month_number(ts: Column | str) -> Column:
     return F.month(_col(ts))
 
 
+# English day names in Spark's dayofweek order (1 = Sunday).
+DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
 def weekday_name(ts: Column | str) -> Column:
-    """Full English day name, such as 'Monday'."""
-    return F.date_format(_col(ts), "EEEE")
+    """Full English day name, such as 'Monday'; NULL for a NULL time."""
+    ts = _col(ts)
+    # The explicit guard matters: without it, a NULL time was seen to come
+    # out as a day name in generated code.
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), F.dayofweek(ts)))
+
+
+def two_digits(n: Column) -> Column:
+    """A month or week number as two-digit text."""
+    return F.lpad(n.cast("string"), 2, "0")
 
 
 def year_text(ts: Column | str) -> Column:
     """Four-digit year as text."""
-    return F.date_format(_col(ts), "yyyy")
+    return F.lpad(F.year(_col(ts)).cast("string"), 4, "0")
 
 
 def month_text(ts: Column | str) -> Column:
     """Two-digit month as text, '01' to '12'."""
-    return F.date_format(_col(ts), "MM")
+    return two_digits(F.month(_col(ts)))
 
 
 def monday_week_text(ts: Column | str) -> Column:
@@ -39,4 +56,4 @@ def monday_week_text(ts: Column | str) -> Column:
     """
     ts = _col(ts)
     week = F.floor((F.dayofyear(ts) + F.lit(6) - F.weekday(ts)) / F.lit(7))
-    return F.lpad(week.cast("string"), 2, "0")
+    return two_digits(week)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions import monday_week_text, month_text, year_text
+from cartlens.functions.calendar import two_digits
 from cartlens.functions import sql_text
 from cartlens.functions.money import MONEY_DECIMAL, exact_sum, ratio
 from cartlens.operators.prepare import PREPARED_ORDERS_SQL
@@ -82,11 +83,13 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     pairs do not appear; the running total never resets.
     """
     keys = {"year": year_text("datetime"), "week": monday_week_text("datetime")}
+    # The month is kept as a number while aggregating (a fixed-width buffer
+    # keeps the aggregate hash-based) and turned into text at the end.
     pairs = _pairs_by_event_keys(
-        events, orders, keys, [F.min(month_text("datetime")).alias("min_month")]
+        events, orders, keys, [F.min(F.month("datetime")).alias("min_month")]
     )
     weekly = pairs.groupBy("year", "week").agg(
-        F.min("min_month").alias("month"), F.sum("revenue").alias("weekly_revenue")
+        two_digits(F.min("min_month")).alias("month"), F.sum("revenue").alias("weekly_revenue")
     )
     out = running_total(weekly, "weekly_revenue", ["year", "week"], "cumulative_revenue")
     return out.select(
