@@ -8,6 +8,9 @@ nothing is guessed.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +47,27 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _by_column_name(build):
+    """Reuse the expression built for a column name.
+
+    The typing expressions are large trees, and each node built from Python
+    is a call into the JVM; building them once per column name (and JVM)
+    keeps planning fast when many reports type the same columns.
+    """
+    cache: dict = {}
+
+    @functools.wraps(build)
+    def wrapper(c: Column | str) -> Column:
+        if not isinstance(c, str):
+            return build(c)
+        key = (c, id(SparkContext._gateway))
+        if key not in cache:
+            cache[key] = build(c)
+        return cache[key]
+
+    return wrapper
+
+
 def is_missing(c: Column | str) -> Column:
     """True when the cell is NULL or one of the missing-value tokens."""
     c = _col(c)
@@ -114,6 +138,7 @@ def _integer_from_text(c: Column) -> Column:
     return F.when(t.rlike(_NUMBER_RE), _let(t, _exact_integer))
 
 
+@_by_column_name
 def parse_integer(c: Column | str) -> Column:
     """Text to a 64-bit integer, exactly, or NULL.
 
@@ -122,13 +147,16 @@ def parse_integer(c: Column | str) -> Column:
     '101' and '101.0' give 101, '1e3' gives 1000, '12.5', 'abc', '1e30' and
     Unicode digits give NULL. Integrality is decided on the digits, never
     through a float, so long ids stay exact. Plain digit text (nearly every
-    cell) takes one anchored match and a cast; only other cells go through
-    trimming and the digit analysis.
+    cell) takes one anchored match and a cast, NULL stays NULL, and only
+    other cells go through trimming and the digit analysis.
     """
     c = _col(c)
-    return F.when(c.rlike(_PLAIN_INT_RE), c.cast("long")).otherwise(_let(c, _integer_from_text))
+    return F.when(c.rlike(_PLAIN_INT_RE), c.cast("long")).when(
+        c.isNotNull(), _let(c, _integer_from_text)
+    )
 
 
+@_by_column_name
 def parse_amount(c: Column | str) -> Column:
     """Money text to a double, or NULL.
 
@@ -147,6 +175,7 @@ def _real_year(t: Column) -> Column:
     return F.substring(t, 1, 4) != "0000"
 
 
+@_by_column_name
 def parse_timestamp_strict(c: Column | str) -> Column:
     """Exactly yyyy-MM-dd HH:mm:ss and a real calendar time, else NULL.
 
@@ -161,6 +190,7 @@ def parse_timestamp_strict(c: Column | str) -> Column:
     )
 
 
+@_by_column_name
 def parse_timestamp_lenient(c: Column | str) -> Column:
     """Best-effort event time, else NULL.
 

@@ -120,16 +120,26 @@ def funnel_by_user(events: DataFrame) -> DataFrame:
     ).orderBy(F.col("view_to_purchase_pct").desc_nulls_last(), F.col("user_id"))
 
 
-def funnel_overall_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """funnel_overall with HyperLogLog++ distinct counts, for very large logs.
+def approx_distinct(c: Column, lg_k: int) -> Column:
+    """Approximate distinct count of non-NULL values with a DataSketches HLL sketch.
 
-    One pass with no shuffle of user ids: each task keeps four sketches and
-    only the sketches are merged. With the default relative standard
-    deviation of 1% the counts stay well within 3% of the exact ones; a
-    count is 0 exactly when no user has the step.
+    The sketch stays exact-sized (a list of hashes) while it is small, so
+    small counts come out nearly exact; its relative standard error is about
+    1.04 / sqrt(2 ** lg_k) (0.8% for lg_k = 14, 0.4% for 16).
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def funnel_overall_approx(events: DataFrame, lg_k: int = 16) -> DataFrame:
+    """funnel_overall with approximate distinct counts, for very large logs.
+
+    One pass with no shuffle of user ids: every task builds four sketches
+    and only the sketches are merged. With lg_k = 16 the counts stay well
+    within 3% of the exact ones; a count is 0 exactly when no user has the
+    step, since an empty sketch estimates 0.
     """
     counts = [
-        F.approx_count_distinct(F.when(_is_step(s), F.col("user_id")), rsd).alias(USER_COLUMNS[s])
+        approx_distinct(F.when(_is_step(s), F.col("user_id")), lg_k).alias(USER_COLUMNS[s])
         for s in FUNNEL_STEPS
     ]
     return _with_overall_rates(events.agg(*counts), ())

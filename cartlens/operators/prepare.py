@@ -23,42 +23,52 @@ from cartlens.functions import (
 )
 from cartlens.functions import sql_text
 from cartlens.functions.money import exact_mean
-from cartlens.schemas import PREPARED_ORDERS_SCHEMA
+from cartlens.schemas import PREPARED_EVENTS_SCHEMA, PREPARED_ORDERS_SCHEMA
 
 
 def typed_event_columns() -> dict[str, Column]:
-    """Typed event columns as expressions over the landed text columns."""
-    ts = parse_timestamp_strict("datetime")
+    """Typed event columns (without calendar fields) over the landed text columns."""
     return {
-        "datetime": ts,
+        "datetime": parse_timestamp_strict("datetime"),
         "user_id": parse_integer("user_id"),
         "event_name": present("event_name"),
         "page": present("page"),
         "product_id": parse_integer("product_id"),
         "order_id": parse_integer("order_id"),
-        "month": month_number(ts),
-        "weekday": weekday_name(ts),
     }
 
 
 def typed_order_columns() -> dict[str, Column]:
-    """Typed order columns (without the monthly mean) over the landed text columns."""
-    ts = parse_timestamp_strict("datetime")
+    """Typed order columns (without calendar fields or the mean) over the landed text."""
     return {
-        "datetime": ts,
+        "datetime": parse_timestamp_strict("datetime"),
         "user_id": parse_integer("user_id"),
         "product_id": parse_integer("product_id"),
         "order_id": parse_integer("order_id"),
         "revenue": parse_amount("revenue"),
-        "month": month_number(ts),
-        "weekday": weekday_name(ts),
     }
 
 
+def calendar_columns(ts: str = "datetime") -> dict[str, Column]:
+    """month and weekday of an already typed time column."""
+    return {"month": month_number(ts), "weekday": weekday_name(ts)}
+
+
+def with_calendar(df: DataFrame, ts: str = "datetime", prefix: str = "") -> DataFrame:
+    """Add month and weekday from a typed time column.
+
+    A projection of its own: the time is parsed once and read here as a
+    column, since Catalyst does not fold two projections together when that
+    would repeat an expensive expression.
+    """
+    return df.withColumns({prefix + n: e for n, e in calendar_columns(ts).items()})
+
+
 def type_events(raw: DataFrame, keep_landing: bool = False) -> DataFrame:
     """Typed event columns; `keep_landing` also carries source_file and received_at."""
-    landing = [F.col("source_file"), F.col("received_at")] if keep_landing else []
-    return raw.select(*[e.alias(n) for n, e in typed_event_columns().items()], *landing)
+    landing = ["source_file", "received_at"] if keep_landing else []
+    typed = raw.select(*[e.alias(n) for n, e in typed_event_columns().items()], *landing)
+    return with_calendar(typed).select(*PREPARED_EVENTS_SCHEMA.fieldNames(), *landing)
 
 
 def prepare_events(raw: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def prepare_events(raw: DataFrame) -> DataFrame:
 
 def type_orders(raw: DataFrame) -> DataFrame:
     """Typed order columns with month and weekday, before the monthly mean."""
-    return raw.select(*[e.alias(n) for n, e in typed_order_columns().items()])
+    return with_calendar(raw.select(*[e.alias(n) for n, e in typed_order_columns().items()]))
 
 
 def monthly_mean_revenue(typed_orders: DataFrame, keys: tuple[str, ...] = ("month",)) -> DataFrame:

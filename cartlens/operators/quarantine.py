@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from cartlens import schemas
 from cartlens.functions import sql_text
-from cartlens.operators.prepare import typed_event_columns, typed_order_columns, with_monthly_mean
+from cartlens.operators.prepare import (
+    calendar_columns,
+    typed_event_columns,
+    typed_order_columns,
+    with_calendar,
+    with_monthly_mean,
+)
 
 # Columns checked for the quarantine reason, in the order they are reported.
 EVENT_REASON_COLUMNS = ("datetime", "user_id", "event_name", "page")
@@ -37,8 +43,10 @@ def _split(raw: DataFrame, typed: dict[str, Column], reasons: tuple[str, ...]) -
     staged = raw.select("*", *[e.alias(_TYPED + n) for n, e in typed.items()]).withColumn(
         "reason", _first_null(reasons)
     )
+    staged = with_calendar(staged, ts=_TYPED + "datetime", prefix=_TYPED)
+    names = [*typed, *calendar_columns()]
     accepted = staged.where(F.col("reason").isNull()).select(
-        *[F.col(_TYPED + n).alias(n) for n in typed]
+        *[F.col(_TYPED + n).alias(n) for n in names]
     )
     quarantined = staged.where(F.col("reason").isNotNull()).select(*raw_cols, "reason")
     return accepted, quarantined

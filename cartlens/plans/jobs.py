@@ -59,7 +59,7 @@ def funnel_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_overall_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overall funnel from HyperLogLog++ distinct counts."""
+    """Overall funnel from approximate (HLL sketch) distinct counts."""
     return funnels.funnel_overall_approx(prepared_events(spark, data_dir))
 
 

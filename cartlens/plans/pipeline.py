@@ -214,10 +214,12 @@ def _publish_reports(pub: Publication, reports: dict[str, DataFrame]) -> dict[st
 
 def report_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the four reports together, replacing the previous ones; return their row counts."""
-    reports = build_reports(jobs.prepared_events(spark, data_dir), jobs.prepared_orders(spark, data_dir))
     pub = Publication(spark, root)
     try:
-        counts = _publish_reports(pub, reports)
+        # Type each landed table once; the four reports read the typed copies.
+        events = pub.stage(PREPARED_EVENTS, jobs.prepared_events(spark, data_dir))
+        orders = pub.stage(PREPARED_ORDERS, jobs.prepared_orders(spark, data_dir))
+        counts = _publish_reports(pub, build_reports(events, orders))
         pub.commit()
     finally:
         pub.abandon()

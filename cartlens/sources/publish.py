@@ -79,6 +79,7 @@ class Publication:
         self.root = (root or output_root(spark)).rstrip("/")
         self.run_id = run_id or new_run_id()
         self.written: dict[str, Written] = {}
+        self.staged: list[str] = []
         self.committed = False
 
     def path(self, dataset: str) -> str:
@@ -108,6 +109,19 @@ class Publication:
         self.written[dataset] = result
         return result
 
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate table for this run only and read it back.
+
+        Cuts the lineage where several outputs share an expensive input:
+        the input is computed once, and every later job reads compact
+        Parquet. Staged tables are never published and are removed when the
+        run commits or is abandoned.
+        """
+        path = f"{self.root}/_staging/run-{self.run_id}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self.staged.append(path)
+        return self.spark.read.parquet(path)
+
     def read(self, dataset: str) -> DataFrame:
         """Read back a dataset this run has written (committed or not)."""
         w = self.written[dataset]
@@ -126,9 +140,16 @@ class Publication:
             .json(f"{self.root}/{COMMIT_LOG}")
         )
         self.committed = True
+        self._drop_staged()
+
+    def _drop_staged(self) -> None:
+        for path in self.staged:
+            _delete_own_folder(self.spark, path)
+        self.staged.clear()
 
     def abandon(self) -> None:
         """Remove the folders this run wrote, if it did not commit them."""
+        self._drop_staged()
         if self.committed:
             return
         for w in self.written.values():
