@@ -23,7 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session(conf={OUTPUT_DIR_KEY: args.output} if args.output else None)
-    from cartlens.plans.pipeline import run_batch
+    from cartlens.plans.batch import run_batch
 
     result = run_batch(spark, args.data_dir)
     for r in result.findings.collect():

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartlens.operators import quality
-from cartlens.plans import pipeline
+from cartlens.plans import batch
 from cartlens.sources import publish
 from cartlens.sources.publish import current_versions, read_published
 from tests.builders import GOLDEN_EVENTS, golden_folder
@@ -14,7 +14,7 @@ from tests.conftest import data_root
 
 RULES_DIR = f"{data_root()}/sf0.001"
 DATASETS = ("prepared_events", "prepared_orders", "stored_events", "stored_orders", "events_with_revenue",
-            *pipeline.REPORTS)
+            *batch.REPORTS)
 
 
 def published(spark, root):
@@ -23,24 +23,24 @@ def published(spark, root):
 
 def test_clean_run_publishes_everything(spark, tmp_path, out_root):
     folder = golden_folder(tmp_path, RULES_DIR)
-    result = pipeline.run_batch(spark, folder, out_root)
+    result = batch.run_batch(spark, folder, out_root)
     rows = result.findings.collect()
     assert result.failed_stage is None
     assert {r.stage for r in rows} == {"raw", "prepare", "prepared", "stored"}
     assert len(rows) == 47 and all(r.passed for r in rows)
     assert set(DATASETS) <= set(current_versions(spark, out_root))
-    by_user = pipeline.read_report(spark, "funnel_by_user", out_root).collect()
+    by_user = batch.read_report(spark, "funnel_by_user", out_root).collect()
     assert [r.user_id for r in by_user] == [2, 1, 10000, 3]
     assert read_published(spark, "stored_events", out_root).count() == 14
 
 
 def test_failed_gate_publishes_nothing_and_keeps_last_good(spark, tmp_path, out_root):
     good = golden_folder(tmp_path / "good", RULES_DIR)
-    pipeline.run_batch(spark, good, out_root)
+    batch.run_batch(spark, good, out_root)
     before = published(spark, out_root)
     bad_events = [("not a date", *GOLDEN_EVENTS[0][1:])] + GOLDEN_EVENTS[1:]
     bad = golden_folder(tmp_path / "bad", RULES_DIR, events=bad_events)
-    result = pipeline.run_batch(spark, bad, out_root)
+    result = batch.run_batch(spark, bad, out_root)
     assert result.failed_stage == "raw"
     assert {r.stage for r in result.findings.collect()} == {"raw"}
     with pytest.raises(quality.GateFailed):
@@ -51,7 +51,7 @@ def test_failed_gate_publishes_nothing_and_keeps_last_good(spark, tmp_path, out_
 def test_rerun_after_crash_equals_one_clean_run(spark, tmp_path, monkeypatch):
     folder = golden_folder(tmp_path, RULES_DIR)
     clean_root, crash_root = str(tmp_path / "clean"), str(tmp_path / "crash")
-    pipeline.run_batch(spark, folder, clean_root)
+    batch.run_batch(spark, folder, clean_root)
     expected = published(spark, clean_root)
 
     real_write = publish.Publication.write
@@ -65,25 +65,25 @@ def test_rerun_after_crash_equals_one_clean_run(spark, tmp_path, monkeypatch):
 
     monkeypatch.setattr(publish.Publication, "write", crashing_write)
     with pytest.raises(RuntimeError, match="simulated crash"):
-        pipeline.run_batch(spark, folder, crash_root)
+        batch.run_batch(spark, folder, crash_root)
     monkeypatch.setattr(publish.Publication, "write", real_write)
     assert current_versions(spark, crash_root) == {}
 
-    first = pipeline.rerun_after_stop(spark, folder, crash_root).collect()
+    first = batch.rerun_after_stop(spark, folder, crash_root).collect()
     assert published(spark, crash_root) == expected
-    second = pipeline.rerun_after_stop(spark, folder, crash_root).collect()
+    second = batch.rerun_after_stop(spark, folder, crash_root).collect()
     assert normalise(first) == normalise(second)
     assert published(spark, crash_root) == expected
 
 
 def test_load_tables_refuses_nulls_and_changes_nothing(spark, tmp_path, out_root):
     good = golden_folder(tmp_path / "good", RULES_DIR)
-    written = {r.table_name: r.rows_written for r in pipeline.load_tables(spark, good, out_root).collect()}
+    written = {r.table_name: r.rows_written for r in batch.load_tables(spark, good, out_root).collect()}
     assert written == {"shop_events": 14, "shop_orders": 5}
     before = {d: read_published(spark, d, out_root).count() for d in ("stored_events", "stored_orders")}
     bad = golden_folder(tmp_path / "bad", RULES_DIR, events=GOLDEN_EVENTS + [("2024-05-01 10:00:00", "abc", "view", "cart", None, None)])
     with pytest.raises(Exception, match="user_id is NULL"):
-        pipeline.load_tables(spark, bad, out_root)
+        batch.load_tables(spark, bad, out_root)
     after = {d: read_published(spark, d, out_root).count() for d in ("stored_events", "stored_orders")}
     assert after == before
 
@@ -95,7 +95,7 @@ def test_loaded_gate_counts_stored_defects(spark, tmp_path, out_root):
 
     write_folder(folder, landed(GOLDEN_EVENTS), GOLDEN_ORDERS + orders_twice, RULES_DIR)
     rows = {(r.table_name, r.rule, r.column_name): (r.violations, r.passed)
-            for r in pipeline.loaded_gate(spark, folder, out_root).collect()}
+            for r in batch.loaded_gate(spark, folder, out_root).collect()}
     assert len(rows) == 21
     assert rows[("shop_orders", "unique", "order_id")] == (1, False)
     assert rows[("shop_orders", "row_count_matches", None)] == (0, True)
@@ -104,9 +104,9 @@ def test_loaded_gate_counts_stored_defects(spark, tmp_path, out_root):
 
 def test_report_bundle_counts_and_order(spark, tmp_path, out_root):
     folder = golden_folder(tmp_path, RULES_DIR)
-    counts = {r.report: r.rows for r in pipeline.report_bundle(spark, folder, out_root).collect()}
+    counts = {r.report: r.rows for r in batch.report_bundle(spark, folder, out_root).collect()}
     assert counts == {"funnel_overall": 1, "funnel_by_user": 4, "weekly_revenue": 4, "page_views": 3}
-    weeks = [(r.year, r.week) for r in pipeline.read_report(spark, "weekly_revenue", out_root).collect()]
+    weeks = [(r.year, r.week) for r in batch.read_report(spark, "weekly_revenue", out_root).collect()]
     assert weeks == [("2024", "05"), ("2024", "53"), ("2025", "00"), ("2025", "01")]
 
 
@@ -114,9 +114,19 @@ def test_order_upsert_inserts_and_replaces(spark, tmp_path, out_root):
     from tests.builders import GOLDEN_ORDERS
 
     first = golden_folder(tmp_path / "a", RULES_DIR)
-    pipeline.order_upsert(spark, first, out_root)
+    batch.order_upsert(spark, first, out_root)
     changed = [("2024-02-01 11:30:00", "2", "20", "102", "200.00"), ("2025-02-01 09:00:00", "9", "9", "107", "15.00")]
     second = golden_folder(tmp_path / "b", RULES_DIR, orders=changed)
-    merged = {r.order_id: r.revenue for r in pipeline.order_upsert(spark, second, out_root).collect()}
+    merged = {r.order_id: r.revenue for r in batch.order_upsert(spark, second, out_root).collect()}
     assert merged == {101: 100.0, 102: 200.0, 103: 1000.0, 104: 10.0, 105: 40.0, 107: 15.0}
     assert len(GOLDEN_ORDERS) == 5
+
+
+def test_command_line_exit_status(spark, tmp_path, capsys):
+    from cartlens.__main__ import main
+
+    good = golden_folder(tmp_path / "good", RULES_DIR)
+    assert main(["run", good, "--output", str(tmp_path / "out")]) == 0
+    bad = golden_folder(tmp_path / "bad", RULES_DIR, events=[("not a date", *GOLDEN_EVENTS[0][1:])])
+    assert main(["run", bad, "--output", str(tmp_path / "out")]) == 1
+    assert "parseable_timestamp(datetime) violations=1 FAILED" in capsys.readouterr().out

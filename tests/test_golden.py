@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cartlens.plans import jobs, pipeline
+from cartlens.plans import batch, jobs
 from tests.builders import golden_folder
 from tests.conftest import data_root
 
@@ -50,7 +50,7 @@ def test_monthly_means_pool_years(spark, golden):
 
 
 def test_events_with_revenue_keeps_every_event(spark, golden, out_root):
-    got = pipeline.events_with_revenue(spark, golden, out_root).collect()
+    got = batch.events_with_revenue(spark, golden, out_root).collect()
     assert len(got) == 14
     assert sum(r.revenue is not None for r in got) == 5
 
