@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.session import output_root
+from cartlens.session import checkpoint_root, output_root
 
 COMMIT_LOG = "_commits"
 COMMIT_SCHEMA = T.StructType(
@@ -114,10 +114,11 @@ class Publication:
 
         Cuts the lineage where several outputs share an expensive input:
         the input is computed once, and every later job reads compact
-        Parquet. Staged tables are never published and are removed when the
-        run commits or is abandoned.
+        Parquet. Staged tables live under the session's checkpoint folder,
+        are never published, and are removed when the run commits or is
+        abandoned.
         """
-        path = f"{self.root}/_staging/run-{self.run_id}/{name}"
+        path = f"{checkpoint_root(self.spark)}/cartlens-staging/run-{self.run_id}/{name}"
         df.write.mode("errorifexists").parquet(path)
         self.staged.append(path)
         return self.spark.read.parquet(path)
