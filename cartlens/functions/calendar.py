@@ -39,7 +39,7 @@ def two_digits(n: Column) -> Column:
 
 def year_text(ts: Column | str) -> Column:
     """Four-digit year as text."""
-    return F.lpad(F.year(_col(ts)).cast("string"), 4, "0")
+    return four_digits(F.year(_col(ts)))
 
 
 def month_text(ts: Column | str) -> Column:
@@ -47,13 +47,22 @@ def month_text(ts: Column | str) -> Column:
     return two_digits(F.month(_col(ts)))
 
 
-def monday_week_text(ts: Column | str) -> Column:
-    """Week of the year with weeks starting on Monday, '00' to '53'.
+def monday_week_number(ts: Column | str) -> Column:
+    """Week of the year with weeks starting on Monday, 0 to 53.
 
-    Days before the year's first Monday are week 00, and a week that spans
+    Days before the year's first Monday are week 0, and a week that spans
     New Year is split between the two years. This is not the ISO week:
     week = floor((day_of_year + 6 - weekday) / 7), weekday 0 for Monday.
     """
     ts = _col(ts)
-    week = F.floor((F.dayofyear(ts) + F.lit(6) - F.weekday(ts)) / F.lit(7))
-    return two_digits(week)
+    return F.floor((F.dayofyear(ts) + F.lit(6) - F.weekday(ts)) / F.lit(7)).cast("int")
+
+
+def monday_week_text(ts: Column | str) -> Column:
+    """monday_week_number as two-digit text, '00' to '53'."""
+    return two_digits(monday_week_number(ts))
+
+
+def four_digits(n: Column) -> Column:
+    """A year number as four-digit text."""
+    return F.lpad(n.cast("string"), 4, "0")

@@ -17,14 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions import (
-    STEP_RATES,
-    monday_week_text,
-    month_text,
-    pct_divided_first,
-    pct_scaled_first,
-    year_text,
-)
+from cartlens.functions import STEP_RATES, pct_divided_first, pct_scaled_first
+from cartlens.functions.calendar import four_digits, monday_week_number, two_digits
 from cartlens.functions import sql_text
 from cartlens.operators.prepare import PREPARED_EVENTS_SQL
 from cartlens.schemas import FUNNEL_STEPS
@@ -81,19 +75,27 @@ def funnel_by(events: DataFrame, keys: dict[str, Column], row_filter: Column, or
     names = tuple(keys)
     grouped = events.where(row_filter).select(*[c.alias(n) for n, c in keys.items()], "user_id", "event_name")
     per_user = user_step_counts(grouped, names)
-    return _with_overall_rates(_distinct_users(per_user, names), names).orderBy(*order)
+    out = _with_overall_rates(_distinct_users(per_user, names), names)
+    return out.orderBy(*order) if order else out
+
+
+def _period_funnel(events: DataFrame, second: str, second_number: Column) -> DataFrame:
+    # Grouped on numbers; the text form is made once per group, not per event.
+    dt = F.col("datetime")
+    out = funnel_by(events, {"year": F.year(dt), second: second_number}, dt.isNotNull(), [])
+    return out.withColumns(
+        {"year": four_digits(F.col("year")), second: two_digits(F.col(second))}
+    ).orderBy("year", second)
 
 
 def funnel_by_week(events: DataFrame) -> DataFrame:
     """Funnel per calendar year and Monday-based week of the event time."""
-    keys = {"year": year_text("datetime"), "week": monday_week_text("datetime")}
-    return funnel_by(events, keys, F.col("datetime").isNotNull(), [F.col("year"), F.col("week")])
+    return _period_funnel(events, "week", monday_week_number("datetime"))
 
 
 def funnel_by_month(events: DataFrame) -> DataFrame:
     """Funnel per calendar year and month of the event time (years not pooled)."""
-    keys = {"year": year_text("datetime"), "month": month_text("datetime")}
-    return funnel_by(events, keys, F.col("datetime").isNotNull(), [F.col("year"), F.col("month")])
+    return _period_funnel(events, "month", F.month("datetime"))
 
 
 def funnel_by_product(events: DataFrame) -> DataFrame:

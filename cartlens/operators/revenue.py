@@ -22,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions import monday_week_text, month_text, year_text
-from cartlens.functions.calendar import two_digits
+from cartlens.functions.calendar import four_digits, monday_week_number, two_digits
 from cartlens.functions import sql_text
 from cartlens.functions.money import MONEY_DECIMAL, exact_sum, ratio
 from cartlens.operators.prepare import PREPARED_ORDERS_SQL
@@ -80,22 +79,21 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue per year and Monday-based week of the purchase event, with a running total.
 
     month is the smallest event month of the week's pairs; weeks without
-    pairs do not appear; the running total never resets.
+    pairs do not appear; the running total never resets. Keys stay numbers
+    while aggregating (hash-based, fixed-width buffers) and become text at
+    the end, once per week.
     """
-    keys = {"year": year_text("datetime"), "week": monday_week_text("datetime")}
-    # The month is kept as a number while aggregating (a fixed-width buffer
-    # keeps the aggregate hash-based) and turned into text at the end.
-    pairs = _pairs_by_event_keys(
-        events, orders, keys, [F.min(F.month("datetime")).alias("min_month")]
-    )
+    dt = F.col("datetime")
+    keys = {"year": F.year(dt), "week": monday_week_number(dt)}
+    pairs = _pairs_by_event_keys(events, orders, keys, [F.min(F.month(dt)).alias("min_month")])
     weekly = pairs.groupBy("year", "week").agg(
-        two_digits(F.min("min_month")).alias("month"), F.sum("revenue").alias("weekly_revenue")
+        F.min("min_month").alias("month"), F.sum("revenue").alias("weekly_revenue")
     )
     out = running_total(weekly, "weekly_revenue", ["year", "week"], "cumulative_revenue")
     return out.select(
-        "year",
-        "month",
-        "week",
+        four_digits(F.col("year")).alias("year"),
+        two_digits(F.col("month")).alias("month"),
+        two_digits(F.col("week")).alias("week"),
         F.col("weekly_revenue").cast("double"),
         F.col("cumulative_revenue").cast("double"),
     ).orderBy("year", "week")
@@ -103,15 +101,15 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 def revenue_by_month(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Pairs and revenue per year and month of the purchase event, with a running total."""
-    keys = {"year": year_text("datetime"), "month": month_text("datetime")}
-    pairs = _pairs_by_event_keys(events, orders, keys)
+    dt = F.col("datetime")
+    pairs = _pairs_by_event_keys(events, orders, {"year": F.year(dt), "month": F.month(dt)})
     monthly = pairs.groupBy("year", "month").agg(
         F.sum("pairs").alias("purchases"), F.sum("revenue").alias("monthly_revenue")
     )
     out = running_total(monthly, "monthly_revenue", ["year", "month"], "cumulative_revenue")
     return out.select(
-        "year",
-        "month",
+        four_digits(F.col("year")).alias("year"),
+        two_digits(F.col("month")).alias("month"),
         "purchases",
         F.col("monthly_revenue").cast("double"),
         F.col("cumulative_revenue").cast("double"),
