@@ -119,6 +119,16 @@ def daily_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_active_users_approx(prepared_events(spark, data_dir))
 
 
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and exact distinct active users per Monday-based week."""
+    return traffic.weekly_active_users(prepared_events(spark, data_dir))
+
+
+def weekly_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and approximate distinct active users per week, from daily sketches."""
+    return traffic.weekly_active_users_approx(prepared_events(spark, data_dir))
+
+
 def events_by_page_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and distinct users for every recorded (page, event_name)."""
     return traffic.events_by_page_and_type(prepared_events(spark, data_dir))

@@ -49,3 +49,14 @@ def test_page_visitors_approx(spark, folder):
     }
     for r in got:
         assert within(r.visitors, exact[r.page]), r.page
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_weekly_active_users_from_daily_sketches(spark, folder):
+    d = f"{data_root()}/{folder}"
+    approx = {(r.year, r.week): (r.events, r.active_users) for r in jobs.weekly_active_users_approx(spark, d).collect()}
+    exact = {(r.year, r.week): (r.events, r.active_users) for r in jobs.weekly_active_users(spark, d).collect()}
+    assert approx.keys() == exact.keys()
+    for week, (events, users) in exact.items():
+        assert approx[week][0] == events
+        assert within(approx[week][1], users), week
