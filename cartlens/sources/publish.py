@@ -80,6 +80,7 @@ class Publication:
         self.run_id = run_id or new_run_id()
         self.written: dict[str, Written] = {}
         self.staged: list[str] = []
+        self.attempted: list[str] = []
         self.committed = False
 
     def path(self, dataset: str) -> str:
@@ -104,6 +105,8 @@ class Publication:
         path = self.path(dataset)
         opts = dict(CSV_OPTIONS) if fmt == "csv" else {}
         opts.update(options or {})
+        # Recorded before writing, so a failed write's folder is removed too.
+        self.attempted.append(path)
         observed.write.mode("errorifexists").format(fmt).options(**opts).save(path)
         result = Written(dataset, path, fmt, df.schema.json(), dict(obs.get))
         self.written[dataset] = result
@@ -153,8 +156,9 @@ class Publication:
         self._drop_staged()
         if self.committed:
             return
-        for w in self.written.values():
-            _delete_own_folder(self.spark, w.path)
+        for path in self.attempted:
+            _delete_own_folder(self.spark, path)
+        self.attempted.clear()
         self.written.clear()
 
 

@@ -130,3 +130,13 @@ def test_command_line_exit_status(spark, tmp_path, capsys):
     bad = golden_folder(tmp_path / "bad", RULES_DIR, events=[("not a date", *GOLDEN_EVENTS[0][1:])])
     assert main(["run", bad, "--output", str(tmp_path / "out")]) == 1
     assert "parseable_timestamp(datetime) violations=1 FAILED" in capsys.readouterr().out
+
+
+def test_failed_load_leaves_no_folders_behind(spark, tmp_path, out_root):
+    import os
+
+    bad = golden_folder(tmp_path, RULES_DIR, events=GOLDEN_EVENTS + [("2024-05-01 10:00:00", None, "view", "cart", None, None)])
+    with pytest.raises(Exception, match="user_id is NULL"):
+        batch.load_tables(spark, bad, out_root)
+    leftovers = [os.path.join(d, f) for d, _, files in os.walk(out_root) for f in files] if os.path.exists(out_root) else []
+    assert leftovers == []
