@@ -106,3 +106,11 @@ def test_quality_report_matches_brute_force_counts(spark, odd):
     allowed = ["view", "click", "add", "purchase"]
     expected = int((missing | ~ev["event_name"].isin(allowed)).sum())
     assert got[("shop_events", "accepted_values", "event_name")][0] == expected
+
+
+def test_prepared_check_flags_an_empty_table(spark, tmp_path):
+    folder = golden_folder(tmp_path, RULES_DIR, events=[])
+    got = findings(jobs.prepared_check(spark, folder))
+    assert got[("shop_events", "non_empty", None)] == (1, False)
+    assert got[("shop_orders", "non_empty", None)] == (0, True)
+    assert got[("shop_orders", "required_columns", None)] == (0, True)
