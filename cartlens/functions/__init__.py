@@ -1,9 +1,12 @@
 """Scalar column helpers: parsing landed text, calendar fields and rates."""
 
 from cartlens.functions.calendar import (
+    four_digits,
+    monday_week_number,
+    monday_week_text,
     month_number,
     month_text,
-    monday_week_text,
+    two_digits,
     weekday_name,
     year_text,
 )
@@ -25,7 +28,9 @@ __all__ = [
     "MISSING_TOKENS",
     "STEP_RATES",
     "STRICT_TIMESTAMP_FORMAT",
+    "four_digits",
     "is_missing",
+    "monday_week_number",
     "monday_week_text",
     "month_number",
     "month_text",
@@ -37,6 +42,7 @@ __all__ = [
     "pct_scaled_first",
     "present",
     "trim_space",
+    "two_digits",
     "violates_format",
     "weekday_name",
     "year_text",

@@ -1,4 +1,4 @@
-"""Table layouts and the shop's default domains.
+"""Table layouts of the landed, prepared and stored tables.
 
 Raw tables hold landed CSV text: every data column is a string, bound by
 name. Prepared tables are the typed form the reports read.
@@ -57,15 +57,9 @@ STORED_REQUIRED = {
     ORDERS: tuple(f.name for f in PREPARED_ORDERS_SCHEMA.fields),
 }
 
-# The shop's funnel steps, in funnel order.
+# The shop's funnel steps, in funnel order. Accepted names, pages and
+# advisory ranges are not fixed here: they come from the rule table.
 FUNNEL_STEPS = ("view", "click", "add", "purchase")
-# Accepted event names and pages of the shop's site.
-EVENT_NAMES = ("view", "click", "add", "purchase")
-PAGES = ("main_page", "search", "catalog", "recommendations", "pdp", "cart")
-# Advisory ranges: user ids, product ids and order revenue.
-USER_ID_RANGE = (1, 10_000)
-PRODUCT_ID_RANGE = (1, 500)
-REVENUE_RANGE = (10.0, 1_000.0)
 
 RULES_SCHEMA = T.StructType(
     [
