@@ -33,7 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return _strip(value)
-    value = spark.sparkContext.getCheckpointDir()
+    try:
+        value = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) have no such setting.
+        value = None
     if value:
         return _strip(value)
     return output_root(spark) + "/_checkpoints"

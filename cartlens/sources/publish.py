@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import logging
 import uuid
 from dataclasses import dataclass, field
 
@@ -163,10 +164,20 @@ class Publication:
 
 
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(hadoop_path, True)
+    """Best-effort removal of a folder this run wrote.
+
+    Tidying only: an abandoned folder is never named by a commit, so leaving
+    it behind (for example where the session has no JVM gateway) changes no
+    result.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
+    except Exception as err:
+        # The folder stays unreferenced either way.
+        logging.getLogger(__name__).warning("could not remove %s: %s", path, err)
 
 
 def _read(spark: SparkSession, path: str, fmt: str, schema_json: str | None) -> DataFrame:
