@@ -60,3 +60,15 @@ def test_weekly_active_users_from_daily_sketches(spark, folder):
     for week, (events, users) in exact.items():
         assert approx[week][0] == events
         assert within(approx[week][1], users), week
+
+
+@pytest.mark.parametrize("lg_k", [14, 16])
+def test_sketch_error_on_a_million_ids(spark, lg_k):
+    from pyspark.sql import functions as F
+
+    from cartlens.operators.funnels import approx_distinct
+
+    # Made-up ids: 1,000,000 distinct values, each seen three times.
+    ids = spark.range(3_000_000).select((F.col("id") % 1_000_000).alias("user_id"))
+    estimate = ids.agg(approx_distinct(F.col("user_id"), lg_k).alias("n")).first().n
+    assert within(estimate, 1_000_000)
