@@ -29,6 +29,7 @@ def brute_force(current, export):
 
 
 def test_upsert_matches_brute_force(spark):
+    # Made-up orders: a stored table and an export that changes, adds and corrects lines.
     current = [row(1, 1, 10.0), row(1, 2, 20.0), row(1, 3, 30.0)]
     export = [
         row(2, 2, 25.0),                       # changed order
