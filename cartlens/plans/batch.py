@@ -56,6 +56,11 @@ def build_reports(events: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _spread_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed events for jobs that type and write every row (see spread_small_input)."""
+    return tables.spread_small_input(tables.raw_events(spark, data_dir), "received_at")
+
+
 def _rows_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
@@ -66,7 +71,7 @@ def _rows_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
 def prepare_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Type the landed events, publish them as the prepared events table, return it."""
     pub = Publication(spark, root)
-    pub.write(PREPARED_EVENTS, jobs.prepared_events(spark, data_dir))
+    pub.write(PREPARED_EVENTS, prepare.prepare_events(_spread_events(spark, data_dir)))
     pub.commit()
     return pub.read(PREPARED_EVENTS)
 
@@ -81,7 +86,8 @@ def prepare_orders(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def events_with_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Join events to order revenue, export as CSV with a header, return the exported rows."""
-    rows = revenue.events_with_revenue(jobs.prepared_events(spark, data_dir), jobs.prepared_orders(spark, data_dir))
+    events = prepare.prepare_events(_spread_events(spark, data_dir))
+    rows = revenue.events_with_revenue(events, jobs.prepared_orders(spark, data_dir))
     pub = Publication(spark, root)
     pub.write(EVENTS_WITH_REVENUE_CSV, rows, fmt="csv")
     pub.commit()
@@ -90,7 +96,7 @@ def events_with_revenue(spark: SparkSession, data_dir: str, root: str | None = N
 
 def event_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish loadable events as prepared events and the rest to quarantine; return the quarantine."""
-    accepted, held = quarantine.split_events(tables.raw_events(spark, data_dir))
+    accepted, held = quarantine.split_events(_spread_events(spark, data_dir))
     pub = Publication(spark, root)
     pub.write(PREPARED_EVENTS, accepted)
     pub.write(QUARANTINED_EVENTS, held)
@@ -217,7 +223,7 @@ def report_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -
     pub = Publication(spark, root)
     try:
         # Type each landed table once; the four reports read the typed copies.
-        events = pub.stage(PREPARED_EVENTS, jobs.prepared_events(spark, data_dir))
+        events = pub.stage(PREPARED_EVENTS, prepare.prepare_events(_spread_events(spark, data_dir)))
         orders = pub.stage(PREPARED_ORDERS, jobs.prepared_orders(spark, data_dir))
         counts = _publish_reports(pub, build_reports(events, orders))
         pub.commit()
@@ -267,7 +273,8 @@ def run_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> Ru
         ok = record("raw", [r for r in early_rows if r.rule_id in raw_ids])
         ok = ok and record("prepare", [r for r in early_rows if r.rule_id not in raw_ids])
         if ok:
-            pub.write(PREPARED_EVENTS, prepare.prepare_events(raw[schemas.EVENTS]))
+            events_in = tables.spread_small_input(raw[schemas.EVENTS], "received_at")
+            pub.write(PREPARED_EVENTS, prepare.prepare_events(events_in))
             pub.write(PREPARED_ORDERS, prepare.prepare_orders(raw[schemas.ORDERS]))
             prepared = {t: pub.read(PREPARED[t]) for t in PREPARED}
             stage_rules = quality.select_rules(rules, stage="prepared")
