@@ -56,3 +56,13 @@ def test_weekly_revenue_joins_preaggregated_sides(spark, folder):
     text = plan(jobs.weekly_revenue(spark, folder))
     # Both join inputs are aggregates keyed by order id, not raw rows.
     assert text.count("HashAggregate") >= 4
+
+
+def test_small_inputs_are_spread_and_large_ones_left_alone(spark, folder):
+    from cartlens.sources import tables
+
+    raw = tables.raw_events(spark, folder)
+    cores = spark.sparkContext.defaultParallelism
+    spread = tables.spread_small_input(raw, "received_at")
+    assert spread.rdd.getNumPartitions() == cores
+    assert tables.spread_small_input(raw, "received_at", max_bytes=1024) is raw
