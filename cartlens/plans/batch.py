@@ -338,3 +338,16 @@ def order_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
     finally:
         pub.abandon()
     return pub.read(CURRENT_ORDERS)
+
+
+# Reference SQL (DuckDB, over views named after the landed tables): the row
+# count of each published report, used by the tests to check report_bundle.
+REPORT_BUNDLE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, COUNT(*) AS rows FROM ({sql})"
+    for name, sql in (
+        ("funnel_overall", funnels.FUNNEL_OVERALL_SQL),
+        ("funnel_by_user", funnels.FUNNEL_BY_USER_SQL),
+        ("weekly_revenue", revenue.WEEKLY_REVENUE_SQL),
+        ("page_views", traffic.PAGE_VIEWS_SQL),
+    )
+)

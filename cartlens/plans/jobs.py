@@ -256,3 +256,32 @@ def prepared_check(spark: SparkSession, data_dir: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return quality.ordered(out)
+
+
+# Reference SQL (DuckDB, over views named after the landed tables): the
+# prepared-table checks, driven by the rule table like the job above. The
+# prepared tables keep every landed row, so their row counts are the landed
+# ones, and their columns are the prepared layouts.
+_PREPARED_COLUMNS = {
+    schemas.EVENTS: schemas.PREPARED_EVENTS_SCHEMA.fieldNames(),
+    schemas.ORDERS: schemas.PREPARED_ORDERS_SCHEMA.fieldNames(),
+}
+PREPARED_CHECK_SQL = f"""
+WITH r AS (SELECT * FROM quality_rules WHERE stage = 'prepared'),
+v AS (
+  SELECT r.rule_id, r.table_name, r.rule, r.column_name,
+         CASE WHEN r.blocking THEN 'blocking' ELSE 'advisory' END AS severity,
+         CAST(CASE r.rule
+           WHEN 'non_empty' THEN CASE WHEN (CASE r.table_name
+               WHEN 'shop_events' THEN (SELECT COUNT(*) FROM shop_events)
+               ELSE (SELECT COUNT(*) FROM shop_orders) END) = 0 THEN 1 ELSE 0 END
+           WHEN 'required_columns' THEN len(list_filter(r.allowed, lambda c: NOT list_contains(
+               CASE r.table_name
+                 WHEN 'shop_events' THEN {list(_PREPARED_COLUMNS[schemas.EVENTS])}
+                 ELSE {list(_PREPARED_COLUMNS[schemas.ORDERS])} END, c)))
+         END AS BIGINT) AS violations
+  FROM r
+)
+SELECT table_name, rule, column_name, severity, violations, violations = 0 AS passed
+FROM v ORDER BY rule_id
+"""
