@@ -351,3 +351,59 @@ REPORT_BUNDLE_SQL = "\nUNION ALL\n".join(
         ("page_views", traffic.PAGE_VIEWS_SQL),
     )
 )
+
+
+def _stored_rules_sql() -> str:
+    events_sql, orders_sql = prepare.PREPARED_EVENTS_SQL, prepare.PREPARED_ORDERS_SQL
+    e_cols = schemas.PREPARED_EVENTS_SCHEMA.fieldNames()
+    o_cols = schemas.PREPARED_ORDERS_SCHEMA.fieldNames()
+
+    def null_count(table: str, cols: list[str]) -> str:
+        arms = " ".join(f"WHEN '{c}' THEN {c} IS NULL" for c in cols)
+        return f"(SELECT COUNT(*) FILTER (WHERE CASE r.column_name {arms} END) FROM {table})"
+
+    return f"""
+WITH r AS (SELECT * FROM quality_rules WHERE stage = 'stored'),
+pe AS ({events_sql}),
+po AS ({orders_sql}),
+v AS (
+  SELECT r.rule_id, r.table_name, r.rule, r.column_name,
+         CASE WHEN r.blocking THEN 'blocking' ELSE 'advisory' END AS severity,
+         CAST(CASE r.rule
+           WHEN 'row_count_matches' THEN 0
+           WHEN 'unique' THEN (SELECT COUNT(*) FROM (
+               SELECT order_id FROM po WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1))
+           WHEN 'not_null' THEN CASE r.table_name
+               WHEN 'shop_events' THEN {null_count('pe', e_cols)}
+               ELSE {null_count('po', o_cols)} END
+           WHEN 'non_empty' THEN CASE WHEN (CASE r.table_name
+               WHEN 'shop_events' THEN (SELECT COUNT(*) FROM pe) ELSE (SELECT COUNT(*) FROM po) END) = 0
+               THEN 1 ELSE 0 END
+           WHEN 'required_columns' THEN len(list_filter(r.allowed, lambda c: NOT list_contains(
+               CASE r.table_name WHEN 'shop_events' THEN {list(e_cols)} ELSE {list(o_cols)} END, c)))
+         END AS BIGINT) AS violations
+  FROM r
+)
+SELECT table_name, rule, column_name, severity, violations, violations = 0 AS passed
+FROM v ORDER BY rule_id
+"""
+
+
+# Reference SQL (DuckDB, over views named after the landed tables): every
+# stage's rule rows, a stage appearing only when all earlier stages passed
+# their blocking rules. Stored tables equal the prepared ones, row for row.
+END_TO_END_RUN_SQL = f"""
+WITH raw AS MATERIALIZED ({quality.landed_rules_sql("stage = 'raw'")}),
+prep AS MATERIALIZED ({quality.landed_rules_sql("stage = 'prepare'")}),
+prepared AS MATERIALIZED ({jobs.PREPARED_CHECK_SQL}),
+stored AS MATERIALIZED ({_stored_rules_sql()}),
+gates AS MATERIALIZED (
+  SELECT (SELECT COUNT(*) FROM raw WHERE severity = 'blocking' AND NOT passed) = 0 AS raw_ok,
+         (SELECT COUNT(*) FROM prep WHERE severity = 'blocking' AND NOT passed) = 0 AS prep_ok,
+         (SELECT COUNT(*) FROM prepared WHERE severity = 'blocking' AND NOT passed) = 0 AS prepared_ok
+)
+SELECT 'raw' AS stage, raw.* FROM raw
+UNION ALL SELECT 'prepare', prep.* FROM prep, gates WHERE raw_ok
+UNION ALL SELECT 'prepared', prepared.* FROM prepared, gates WHERE raw_ok AND prep_ok
+UNION ALL SELECT 'stored', stored.* FROM stored, gates WHERE raw_ok AND prep_ok AND prepared_ok
+"""

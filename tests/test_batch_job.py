@@ -140,3 +140,13 @@ def test_failed_load_leaves_no_folders_behind(spark, tmp_path, out_root):
         batch.load_tables(spark, bad, out_root)
     leftovers = [os.path.join(d, f) for d, _, files in os.walk(out_root) for f in files] if os.path.exists(out_root) else []
     assert leftovers == []
+
+
+def test_clean_run_rows_match_reference_sql(spark, tmp_path, out_root):
+    from tests.compare import duckdb_rows, normalise
+
+    folder = golden_folder(tmp_path, RULES_DIR)
+    got = batch.end_to_end_run(spark, folder, out_root).collect()
+    want = duckdb_rows(folder, batch.END_TO_END_RUN_SQL)
+    assert len(want) == 47
+    assert normalise(got) == normalise(want)
