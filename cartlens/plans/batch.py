@@ -389,6 +389,10 @@ FROM v ORDER BY rule_id
 """
 
 
+# Reference SQL (DuckDB, over views named after the landed tables): the
+# stored-stage rules of loaded_gate, stored tables being the prepared ones.
+LOADED_GATE_SQL = _stored_rules_sql()
+
 # Reference SQL (DuckDB, over views named after the landed tables): every
 # stage's rule rows, a stage appearing only when all earlier stages passed
 # their blocking rules. Stored tables equal the prepared ones, row for row.
@@ -396,7 +400,7 @@ END_TO_END_RUN_SQL = f"""
 WITH raw AS MATERIALIZED ({quality.landed_rules_sql("stage = 'raw'")}),
 prep AS MATERIALIZED ({quality.landed_rules_sql("stage = 'prepare'")}),
 prepared AS MATERIALIZED ({jobs.PREPARED_CHECK_SQL}),
-stored AS MATERIALIZED ({_stored_rules_sql()}),
+stored AS MATERIALIZED ({LOADED_GATE_SQL}),
 gates AS MATERIALIZED (
   SELECT (SELECT COUNT(*) FROM raw WHERE severity = 'blocking' AND NOT passed) = 0 AS raw_ok,
          (SELECT COUNT(*) FROM prep WHERE severity = 'blocking' AND NOT passed) = 0 AS prep_ok,
