@@ -2,10 +2,11 @@
 
 `prepare_events` and `prepare_orders` keep every input row (repeats
 included), turn text into typed values by the rules in
-`cartlens.functions.parsing`, and add calendar columns. Both are single
-projections, so Catalyst prunes whatever a report does not read; only the
-monthly mean of `prepare_orders` needs an aggregate, which is at most twelve
-rows and is broadcast back onto the orders.
+`cartlens.functions.parsing`, and add calendar columns. Both are plain
+projections (typing, then calendar fields from the typed time), so Catalyst
+prunes whatever a report does not read; only the monthly mean of
+`prepare_orders` needs an aggregate, which is at most twelve rows and is
+broadcast back onto the orders.
 """
 
 from __future__ import annotations
