@@ -46,3 +46,21 @@ def test_order_sides_and_stray_events(spark):
     assert stray == [(102, "view", True), (103, None, False)]
     assert [tuple(r) for r in profiling.double_counted_orders(events).collect()] == [(101, 2)]
     assert [tuple(r) for r in profiling.duplicate_order_ids(orders).collect()] == [(102, 2)]
+
+
+def test_late_arrivals_with_a_custom_lateness(spark):
+    # Made-up arrivals on two landing days, with delays of 30 s, 90 s, -5 s,
+    # 59.5 s and an unparseable event time.
+    day1 = dt.datetime(2024, 5, 1, 12, 0)
+    rows = [
+        ("2024-05-01 11:59:30", "1", "view", "pdp", None, None, "f1.csv", day1),
+        ("2024-05-01 11:58:30", "2", "view", "pdp", None, None, "f1.csv", day1),
+        ("2024-05-01 12:00:05", "3", "view", "pdp", None, None, "f1.csv", day1),
+        ("not a date", "4", "view", "pdp", None, None, "f2.csv", dt.datetime(2024, 5, 2, 0, 0)),
+        ("2024-05-01 23:59:00", "5", "view", "pdp", None, None, "f2.csv", dt.datetime(2024, 5, 2, 0, 0, 0, 500000) - dt.timedelta(seconds=1)),
+    ]
+    got = [tuple(r) for r in profiling.late_arrivals(spark.createDataFrame(rows, RAW_SCHEMA), lateness_seconds=60).collect()]
+    assert got == [
+        (dt.date(2024, 5, 1), 4, 1, 1, 0, 90),
+        (dt.date(2024, 5, 2), 1, 0, 0, 1, None),
+    ]
