@@ -24,6 +24,11 @@ def month_number(ts: Column | str) -> Column:
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
+def day_name(day_of_week: Column) -> Column:
+    """English day name of a dayofweek number (1 = Sunday)."""
+    return F.element_at(F.array(*[F.lit(d) for d in DAY_NAMES]), day_of_week)
+
+
 def weekday_name(ts: Column | str) -> Column:
     """Full English day name, such as 'Monday'; NULL for a NULL time."""
     ts = _col(ts)

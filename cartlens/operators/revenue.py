@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.calendar import four_digits, monday_week_number, two_digits
+from cartlens.functions.calendar import day_name, four_digits, monday_week_number, two_digits
 from cartlens.functions import sql_text
 from cartlens.functions.money import MONEY_DECIMAL, exact_sum, ratio
 from cartlens.operators.prepare import PREPARED_ORDERS_SQL
@@ -118,12 +118,12 @@ def revenue_by_month(events: DataFrame, orders: DataFrame) -> DataFrame:
 
 def revenue_by_weekday(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Pairs, revenue and mean revenue per day of the week of the purchase event."""
-    pairs = _pairs_by_event_keys(events, orders, {"weekday": F.col("weekday")})
-    agg = pairs.groupBy("weekday").agg(
+    pairs = _pairs_by_event_keys(events, orders, {"dow": F.dayofweek("datetime")})
+    agg = pairs.groupBy("dow").agg(
         F.sum("pairs").alias("purchases"), F.sum("revenue").alias("revenue")
     )
     return agg.select(
-        "weekday",
+        day_name(F.col("dow")).alias("weekday"),
         "purchases",
         F.col("revenue").cast("double").alias("revenue"),
         ratio(F.col("revenue"), F.col("purchases")).alias("mean_revenue"),
