@@ -66,3 +66,9 @@ def test_small_inputs_are_spread_and_large_ones_left_alone(spark, folder):
     spread = tables.spread_small_input(raw, "received_at")
     assert spread.rdd.getNumPartitions() == cores
     assert tables.spread_small_input(raw, "received_at", max_bytes=1024) is raw
+
+
+def test_repeated_rows_shuffle_hashes_before_rows(spark, folder):
+    text = plan(jobs.repeated_event_rows(spark, folder))
+    assert "hashpartitioning(row_hash" in text
+    assert "LeftSemi" in text
