@@ -125,10 +125,16 @@ def test_order_upsert_inserts_and_replaces(spark, tmp_path, out_root):
 def test_command_line_exit_status(spark, tmp_path, capsys):
     from cartlens.__main__ import main
 
+    from cartlens.session import OUTPUT_DIR_KEY
+
     good = golden_folder(tmp_path / "good", RULES_DIR)
-    assert main(["run", good, "--output", str(tmp_path / "out")]) == 0
     bad = golden_folder(tmp_path / "bad", RULES_DIR, events=[("not a date", *GOLDEN_EVENTS[0][1:])])
-    assert main(["run", bad, "--output", str(tmp_path / "out")]) == 1
+    try:
+        assert main(["run", good, "--output", str(tmp_path / "out")]) == 0
+        assert main(["run", bad, "--output", str(tmp_path / "out")]) == 1
+    finally:
+        # The command sets the output folder on the shared session.
+        spark.conf.unset(OUTPUT_DIR_KEY)
     assert "parseable_timestamp(datetime) violations=1 FAILED" in capsys.readouterr().out
 
 
