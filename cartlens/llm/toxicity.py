@@ -116,7 +116,7 @@ class Lexicon:
                 for known, child in self.children[node].items():
                     if known != "*":
                         reach(child, edits + 1)
-        number = self.after[state][letter] = self._state(nodes, closed=state == self.start)
+        number = self.after[state][letter] = self._state(nodes)
         return number
 
     def match(self, word: str) -> tuple[str, int] | None:
