@@ -24,6 +24,18 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(as_money(c))
 
 
+def times(total: Column, count: Column) -> Column:
+    """An exact total times a whole number, with all decimals.
+
+    Spark shortens the decimals of a wide product, so whole and broken parts
+    are multiplied apart.
+    """
+    count = count.cast("decimal(20,0)")
+    whole = F.when(total < 0, F.ceil(total)).otherwise(F.floor(total))
+    parts = (whole * count, total % F.lit(1).cast("decimal(1,0)") * count)
+    return (parts[0].cast("decimal(37,8)") + parts[1].cast("decimal(37,8)")).cast(MONEY_DECIMAL)
+
+
 def to_double(c: Column) -> Column:
     return c.cast("double")
 
@@ -34,6 +46,12 @@ def ratio(total: Column, count: Column) -> Column:
 
 
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values: exact sum, then one double division."""
+    """Mean of the non-NULL values: exact sum, then one double division.
+
+    Values too large for the decimal type are added up as doubles.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return ratio(exact_sum(c), F.count(c))
+    fits = F.abs(c) < F.lit(1e20)
+    exact, huge = to_double(exact_sum(F.when(fits, c))), F.sum(F.when(~fits, c))
+    total = F.coalesce(exact + huge, exact, huge)
+    return F.try_divide(total, F.count(c).cast("double"))

@@ -19,7 +19,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 # Exact event-time layout: yyyy-MM-dd HH:mm:ss, zero padded, nothing around it.
 STRICT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_STRICT_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STRICT_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Lenient layout: four-digit year, one- or two-digit month and day, then
 # optionally a space or 'T' and h:m, h:m:s or h:m:s.fraction.
@@ -30,8 +30,6 @@ _LENIENT_TS_RE = (
 
 # ASCII decimal number: optional sign, digits with an optional point, optional exponent.
 _NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Same, but the decimal point is required (money amounts).
-_POINT_NUMBER_RE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Pieces of a number: sign, integer digits, fraction digits, exponent.
 _NUMBER_PARTS_RE = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 # Plain integers short enough to cast directly; the common case.
@@ -41,6 +39,8 @@ _PLAIN_INT_RE = r"^[0-9]{1,18}$"
 _EDGE_SPACE_RE = r"(?U)^\s+|\s+$"
 
 _MAX_LONG_DIGITS = 19
+# Larger exponents than a cell has digits all mean the same: too large, or not whole.
+_MAX_EXPONENT = 100_000
 
 
 def _col(c: Column | str) -> Column:
@@ -128,7 +128,9 @@ def _exact_integer(t: Column) -> Column:
         F.regexp_extract(t, _NUMBER_PARTS_RE, 1).alias("sign"),
         F.regexp_extract(t, _NUMBER_PARTS_RE, 2).alias("whole"),
         F.regexp_extract(t, _NUMBER_PARTS_RE, 3).alias("frac"),
-        F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int")).alias("exp"),
+        F.when(exp_text == "", F.lit(0))
+        .otherwise(F.greatest(F.least(exp_text.try_cast("int"), F.lit(_MAX_EXPONENT)), F.lit(-_MAX_EXPONENT)))
+        .alias("exp"),
     )
     return _let(parts, _integer_from_parts)
 
@@ -160,13 +162,13 @@ def parse_integer(c: Column | str) -> Column:
 def parse_amount(c: Column | str) -> Column:
     """Money text to a double, or NULL.
 
-    After trimming, the text must be an ASCII decimal number with a point
-    (sign and exponent optional): '271.66' and '-5.00' parse; '271,66',
+    After trimming, the text must be an ASCII decimal number (sign, point and
+    exponent optional): '271.66', '-5' and '1e3' parse; '271,66',
     '1 299.00', '12.5.0' and the missing tokens give NULL. Non-finite results
     give NULL.
     """
     t = trim_space(present(c))
-    value = F.when(t.rlike(_POINT_NUMBER_RE), t.try_cast("double"))
+    value = F.when(t.rlike(_NUMBER_RE), t.try_cast("double"))
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

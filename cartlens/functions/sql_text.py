@@ -15,7 +15,7 @@ from cartlens.functions.parsing import MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_POINT_NUMBER = r"[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_DECIMAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _STRICT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 _LENIENT = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2}(\.[0-9]+)?)?)?"
 
@@ -43,7 +43,7 @@ def integer(c: str) -> str:
 
 def amount(c: str) -> str:
     t = trimmed(c)
-    return f"(CASE WHEN regexp_full_match({t}, '{_POINT_NUMBER}') THEN TRY_CAST({t} AS DOUBLE) END)"
+    return f"(CASE WHEN regexp_full_match({t}, '{_DECIMAL_NUMBER}') THEN TRY_CAST({t} AS DOUBLE) END)"
 
 
 def strict_ts(c: str) -> str:

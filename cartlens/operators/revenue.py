@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.calendar import day_name, four_digits, monday_week_number, two_digits
 from cartlens.functions import sql_text
-from cartlens.functions.money import MONEY_DECIMAL, exact_sum, ratio
+from cartlens.functions.money import exact_sum, ratio, times
 from cartlens.operators.prepare import PREPARED_ORDERS_SQL
 
 
@@ -62,7 +62,7 @@ def _pairs_by_event_keys(events: DataFrame, orders: DataFrame, keys: dict[str, C
     return joined.select(
         *carried,
         (F.col("events") * F.col("lines")).alias("pairs"),
-        (F.col("amount") * F.col("events").cast("decimal(20,0)")).cast(MONEY_DECIMAL).alias("revenue"),
+        times(F.col("amount"), F.col("events")).alias("revenue"),
     )
 
 
@@ -137,7 +137,7 @@ def product_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     joined = per_order.join(totals, "order_id")
     agg = joined.groupBy("product_id").agg(
         F.sum(F.col("events") * F.col("lines")).alias("purchases"),
-        F.sum((F.col("amount") * F.col("events").cast("decimal(20,0)")).cast(MONEY_DECIMAL)).alias("revenue"),
+        F.sum(times(F.col("amount"), F.col("events"))).alias("revenue"),
     )
     return agg.select(
         "product_id", "purchases", F.col("revenue").cast("double").alias("revenue")

@@ -56,11 +56,6 @@ def build_reports(events: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _spread_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed events for jobs that type and write every row (see spread_small_input)."""
-    return tables.spread_small_input(tables.raw_events(spark, data_dir), "received_at")
-
-
 def _rows_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
     return spark.createDataFrame([tuple(r) for r in rows], schema)
 
@@ -71,7 +66,7 @@ def _rows_frame(spark: SparkSession, rows: list, schema) -> DataFrame:
 def prepare_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Type the landed events, publish them as the prepared events table, return it."""
     pub = Publication(spark, root)
-    pub.write(PREPARED_EVENTS, prepare.prepare_events(_spread_events(spark, data_dir)))
+    pub.write(PREPARED_EVENTS, prepare.prepare_events(tables.raw_events(spark, data_dir)))
     pub.commit()
     return pub.read(PREPARED_EVENTS)
 
@@ -85,18 +80,22 @@ def prepare_orders(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def events_with_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Join events to order revenue, export as CSV with a header, return the exported rows."""
-    events = prepare.prepare_events(_spread_events(spark, data_dir))
+    """Join events to order revenue, export as CSV with a header, return the rows.
+
+    The rows are those that were computed: text read back from CSV can differ
+    from what was written, as where a page holds a line break.
+    """
+    events = prepare.prepare_events(tables.raw_events(spark, data_dir))
     rows = revenue.events_with_revenue(events, jobs.prepared_orders(spark, data_dir))
     pub = Publication(spark, root)
     pub.write(EVENTS_WITH_REVENUE_CSV, rows, fmt="csv")
     pub.commit()
-    return pub.read(EVENTS_WITH_REVENUE_CSV)
+    return rows
 
 
 def event_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish loadable events as prepared events and the rest to quarantine; return the quarantine."""
-    accepted, held = quarantine.split_events(_spread_events(spark, data_dir))
+    accepted, held = quarantine.split_events(tables.raw_events(spark, data_dir))
     pub = Publication(spark, root)
     pub.write(PREPARED_EVENTS, accepted)
     pub.write(QUARANTINED_EVENTS, held)
@@ -179,24 +178,36 @@ def stored_findings(stored: dict[str, DataFrame], prepared_counts: dict[str, int
 
 
 def loaded_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Blocking checks on freshly loaded stored tables, one row per rule.
+    """Blocking checks on the stored tables, one row per rule.
 
-    The prepared tables are loaded into stored tables of a run that is never
-    published (its folders are removed afterwards), and the stored-stage
-    rules are evaluated on what was actually written.
+    The tables that `load_tables` published last are compared with the
+    prepared ones. Where it has stored nothing, a full copy of the prepared
+    tables is checked as the stored ones; its folders are removed afterwards.
     """
     rules = quality.select_rules(jobs.load_rules(spark, data_dir), stage="stored")
     prepared = {schemas.EVENTS: jobs.prepared_events(spark, data_dir), schemas.ORDERS: jobs.prepared_orders(spark, data_dir)}
+    published = current_versions(spark, root)
     pub = Publication(spark, root)
     try:
-        counts = {t: pub.write(STORED[t], df).metrics["rows"] for t, df in prepared.items()}
-        stored = {t: pub.read(STORED[t]) for t in prepared}
+        if all(STORED[t] in published for t in prepared):
+            counts = {t: df.count() for t, df in prepared.items()}
+            stored = {t: read_published(spark, STORED[t], root) for t in prepared}
+        else:
+            counts = {t: pub.write(STORED[t], df).metrics["rows"] for t, df in prepared.items()}
+            stored = {t: pub.read(STORED[t]) for t in prepared}
         rows = stored_findings(stored, counts, rules)
     finally:
         pub.abandon()
     return _rows_frame(spark, [tuple(r)[1:] for r in rows], schemas.FINDINGS_SCHEMA)
 
 
+def enforce_loaded_gate(spark: SparkSession, data_dir: str, root: str | None = None) -> list:
+    """Evaluate the gate on the stored tables and raise GateFailed (carrying the rows) if a rule fails."""
+    rows = loaded_gate(spark, data_dir, root).collect()
+    quality.enforce("stored", rows)
+    return rows
+
+
 def report_order(name: str) -> list:
     """The stated row order of a published report (empty when it has none)."""
     return {
@@ -223,7 +234,7 @@ def report_bundle(spark: SparkSession, data_dir: str, root: str | None = None) -
     pub = Publication(spark, root)
     try:
         # Type each landed table once; the four reports read the typed copies.
-        events = pub.stage(PREPARED_EVENTS, prepare.prepare_events(_spread_events(spark, data_dir)))
+        events = pub.stage(PREPARED_EVENTS, prepare.prepare_events(tables.raw_events(spark, data_dir)))
         orders = pub.stage(PREPARED_ORDERS, jobs.prepared_orders(spark, data_dir))
         counts = _publish_reports(pub, build_reports(events, orders))
         pub.commit()
@@ -273,8 +284,7 @@ def run_batch(spark: SparkSession, data_dir: str, root: str | None = None) -> Ru
         ok = record("raw", [r for r in early_rows if r.rule_id in raw_ids])
         ok = ok and record("prepare", [r for r in early_rows if r.rule_id not in raw_ids])
         if ok:
-            events_in = tables.spread_small_input(raw[schemas.EVENTS], "received_at")
-            pub.write(PREPARED_EVENTS, prepare.prepare_events(events_in))
+            pub.write(PREPARED_EVENTS, prepare.prepare_events(raw[schemas.EVENTS]))
             pub.write(PREPARED_ORDERS, prepare.prepare_orders(raw[schemas.ORDERS]))
             prepared = {t: pub.read(PREPARED[t]) for t in PREPARED}
             stage_rules = quality.select_rules(rules, stage="prepared")
@@ -333,7 +343,8 @@ def order_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
         current = spark.createDataFrame([], export.schema)
     pub = Publication(spark, root)
     try:
-        pub.write(CURRENT_ORDERS, upsert.upsert_orders(current, export))
+        merged = upsert.upsert_orders(current, export).drop("average_revenue_for_month")
+        pub.write(CURRENT_ORDERS, prepare.with_monthly_mean(merged))
         pub.commit()
     finally:
         pub.abandon()

@@ -9,9 +9,10 @@ columns a report needs and pushes its filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens import schemas
-from cartlens.operators import funnels, prepare, profiling, quality, revenue, traffic
+from cartlens.operators import funnels, prepare, profiling, quality, revenue, shoppers, traffic
 from cartlens.sources import tables
 
 
@@ -30,6 +31,11 @@ def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.type_orders(tables.raw_orders(spark, data_dir))
 
 
+def named_events(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Prepared events with one of `names`; the scan skips the others, as names are kept as they landed."""
+    return prepare.prepare_events(tables.raw_events(spark, data_dir).where(F.col("event_name").isin(*names)))
+
+
 # Funnels
 
 
@@ -68,27 +74,27 @@ def funnel_overall_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched purchase revenue per year and Monday-based week, with a running total."""
-    return revenue.weekly_revenue(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+    return revenue.weekly_revenue(named_events(spark, data_dir, "purchase"), typed_orders(spark, data_dir))
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched purchase revenue per year and month, with a running total."""
-    return revenue.revenue_by_month(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+    return revenue.revenue_by_month(named_events(spark, data_dir, "purchase"), typed_orders(spark, data_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched purchases and revenue per day of the week."""
-    return revenue.revenue_by_weekday(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+    return revenue.revenue_by_weekday(named_events(spark, data_dir, "purchase"), typed_orders(spark, data_dir))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched purchases and revenue per product, highest revenue first."""
-    return revenue.product_revenue(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+    return revenue.product_revenue(named_events(spark, data_dir, "purchase"), typed_orders(spark, data_dir))
 
 
 def user_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched purchases, revenue and first/last purchase per buyer."""
-    return revenue.user_revenue(prepared_events(spark, data_dir), typed_orders(spark, data_dir))
+    return revenue.user_revenue(named_events(spark, data_dir, "purchase"), typed_orders(spark, data_dir))
 
 
 def monthly_mean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +107,12 @@ def monthly_mean_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """View events per page, most viewed first."""
-    return traffic.page_views(prepared_events(spark, data_dir))
+    return traffic.page_views(named_events(spark, data_dir, "view"))
 
 
 def page_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact views and approximate distinct viewers per page."""
-    return traffic.page_visitors_approx(prepared_events(spark, data_dir))
+    return traffic.page_visitors_approx(named_events(spark, data_dir, "view"))
 
 
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +145,29 @@ def traffic_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_by_weekday(prepared_events(spark, data_dir))
 
 
+# Shoppers
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every shopper, split at breaks of over 30 minutes."""
+    return shoppers.user_sessions(prepared_events(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products put in the cart and not bought since."""
+    return shoppers.abandoned_carts(named_events(spark, data_dir, "add", "purchase"))
+
+
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who come back, by month of first visit and months since."""
+    return shoppers.retention_cohorts(prepared_events(spark, data_dir))
+
+
+def revenue_by_source_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by the page where the buyer last added the product."""
+    return shoppers.revenue_by_source_page(named_events(spark, data_dir, "add", "purchase"), typed_orders(spark, data_dir))
+
+
 # Profiling
 
 
@@ -213,7 +242,9 @@ def load_rules(spark: SparkSession, data_dir: str) -> list[quality.Rule]:
 
 
 def landed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {schemas.EVENTS: tables.raw_events(spark, data_dir), schemas.ORDERS: tables.raw_orders(spark, data_dir)}
+    """Landed events and orders with the columns that they have; the rules report absent ones."""
+    columns = {schemas.EVENTS: schemas.RAW_EVENT_COLUMNS, schemas.ORDERS: schemas.RAW_ORDER_COLUMNS}
+    return {name: tables.landed_text(spark, data_dir, name, own) for name, own in columns.items()}
 
 
 def raw_gate_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +289,13 @@ def prepared_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ordered(out)
 
 
+def enforce_prepared_check(spark: SparkSession, data_dir: str) -> list:
+    """Evaluate the prepared tables' checks and raise GateFailed (carrying the rows) if a rule fails."""
+    rows = prepared_check(spark, data_dir).collect()
+    quality.enforce("prepared", rows)
+    return rows
+
+
 # Reference SQL (DuckDB, over views named after the landed tables): the
 # prepared-table checks, driven by the rule table like the job above. The
 # prepared tables keep every landed row, so their row counts are the landed

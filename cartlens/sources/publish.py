@@ -3,8 +3,8 @@
 A job run writes each dataset into a folder of its own
 (``<root>/<dataset>/run-<run_id>``), which no reader looks at yet. When every
 dataset of the run is written and every gate has passed, one small append to
-``<root>/_commits`` names the run's folders; that append is a single file
-committed by Spark's output committer, so either all of the run's datasets
+``<root>/_commits`` names the run's folders; each run commits a single file in
+a folder of its own there, written by Spark's output committer, so either all of the run's datasets
 become current or none do. Readers resolve a dataset through the newest
 commit that names it.
 
@@ -138,13 +138,15 @@ class Publication:
             return
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         rows = [(self.run_id, w.dataset, w.path, w.fmt, w.schema_json, now) for w in self.written.values()]
+        # From here on readers may see the commit, even if writing it reports an
+        # error, so the run's folders must stay.
+        self.committed = True
         (
             self.spark.createDataFrame(rows, COMMIT_SCHEMA)
             .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.root}/{COMMIT_LOG}")
+            .write.mode("errorifexists")
+            .json(f"{self.root}/{COMMIT_LOG}/run-{self.run_id}")
         )
-        self.committed = True
         self._drop_staged()
 
     def _drop_staged(self) -> None:
@@ -193,8 +195,10 @@ def current_versions(spark: SparkSession, root: str | None = None) -> dict[str,
     """Newest committed version of every dataset under `root` (one row each)."""
     root = (root or output_root(spark)).rstrip("/")
     try:
-        log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMIT_LOG}")
-    except AnalysisException:
+        log = spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMIT_LOG}/run-*")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     newest = log.groupBy("dataset").agg(
         F.max_by(

@@ -35,50 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-# Inputs up to this size may be spread over all cores when they come in
-# fewer files than there are cores.
-SMALL_INPUT_BYTES = 1 << 30
-
-
-def _input_bytes(df: DataFrame, limit: int) -> int | None:
-    """Total size of the files under a scan, or None past `limit` or when unknown."""
-    spark = df.sparkSession
-    try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-    except Exception:
-        return None
-    total = 0
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-        if total > limit:
-            return None
-    return total
-
-
-def spread_small_input(df: DataFrame, key: str, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Hash-partition a small input of few files over all cores before heavy work.
-
-    Parquet splits a file only at row-group boundaries, so a table compacted
-    into a few files scans in a few tasks. Jobs that type every column and
-    write every row then run on a few cores. When the input has fewer files
-    than the session has cores and is at most `max_bytes`, rows are hashed
-    on `key` into one partition per core (deterministic, so a retried task
-    gets the same rows); larger inputs already scan in many tasks and are
-    returned unchanged.
-    """
-    spark = df.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    files = df.inputFiles()
-    if not files or len(files) >= cores or _input_bytes(df, max_bytes) is None:
-        return df
-    return df.repartition(cores, key)
-
-
 def missing_columns(df: DataFrame, required: Iterable[str]) -> list[str]:
     present = set(df.columns)
     return [c for c in required if c not in present]
@@ -114,6 +70,12 @@ def raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return bind_columns(df, schemas.ORDERS, schemas.RAW_ORDER_COLUMNS)
 
 
+def landed_text(spark: SparkSession, data_dir: str, name: str, columns: Iterable[str]) -> DataFrame:
+    """Those of `columns` that a landed table has, as text; for checks that report what is absent."""
+    df = read_table(spark, data_dir, name)
+    return df.select(*[F.col(c).cast("string").alias(c) for c in columns if c in df.columns])
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV with a header as text columns named by the header.
 
@@ -125,7 +87,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .csv(path)
     )
 

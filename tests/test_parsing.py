@@ -18,7 +18,7 @@ from cartlens.functions import (
 )
 
 NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-POINT_NUMBER = re.compile(r"[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+DECIMAL_NUMBER = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 
 
 def py_integer(s):
@@ -40,7 +40,7 @@ def py_amount(s):
     if s is None or s in MISSING_TOKENS:
         return None
     t = s.strip()
-    if not POINT_NUMBER.fullmatch(t):
+    if not DECIMAL_NUMBER.fullmatch(t):
         return None
     try:
         v = float(t)

@@ -58,14 +58,10 @@ def test_weekly_revenue_joins_preaggregated_sides(spark, folder):
     assert text.count("HashAggregate") >= 4
 
 
-def test_small_inputs_are_spread_and_large_ones_left_alone(spark, folder):
-    from cartlens.sources import tables
-
-    raw = tables.raw_events(spark, folder)
-    cores = spark.sparkContext.defaultParallelism
-    spread = tables.spread_small_input(raw, "received_at")
-    assert spread.rdd.getNumPartitions() == cores
-    assert tables.spread_small_input(raw, "received_at", max_bytes=1024) is raw
+@pytest.mark.parametrize("report", ["page_views", "weekly_revenue", "user_revenue"])
+def test_event_names_are_filtered_in_the_scan(spark, folder, report):
+    text = plan(getattr(jobs, report)(spark, folder))
+    assert "EqualTo(event_name," in text
 
 
 def test_repeated_rows_shuffle_hashes_before_rows(spark, folder):

@@ -88,7 +88,8 @@ def test_absent_column_fails_the_read_and_the_rule(spark, tmp_path):
     fields = [f for f in EVENT_FIELDS if f[0] != "page"]
     pq.write_table(_table(events, fields), f"{folder}/shop_events.parquet")
     with pytest.raises(MissingColumnsError, match="page"):
-        jobs.raw_gate(spark, folder)
+        jobs.page_views(spark, folder)
+    assert findings(jobs.raw_gate(spark, folder))[("shop_events", "required_columns", None)] == (1, False)
     raw = {"shop_events": spark.read.parquet(f"{folder}/shop_events.parquet"),
            "shop_orders": spark.read.parquet(f"{folder}/shop_orders.parquet")}
     rules = quality.select_rules(jobs.load_rules(spark, folder), stage="raw")
