@@ -88,6 +88,13 @@ def test_near_duplicates_equal_comparing_all_pairs(spark):
     assert near_duplicates.classes(docs.limit(0)).count() == 0
 
 
+def test_documents_that_agree_in_two_bands_meet_in_a_full_one(spark):
+    rows = [(b"%03d" % i, [7, i // 2, *(100 * band + i for band in range(10, 14))]) for i in range(400)]
+    pairs = near_duplicates.band_pairs(spark.createDataFrame(rows, "content binary, bands array<long>"))
+    found = {(bytes(r.a), bytes(r.b)) for r in pairs.collect()}
+    assert {(b"%03d" % (i + 1), b"%03d" % i) for i in range(0, 400, 2)} <= found and len(found) < 3 * 400
+
+
 def test_components_of_paths_and_cliques(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, 1), (2, 7), (7, 5), (5, 2), (5, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
