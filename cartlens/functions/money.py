@@ -45,13 +45,17 @@ def ratio(total: Column, count: Column) -> Column:
     return F.try_divide(to_double(total), count.cast("double"))
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values: exact sum, then one double division.
+def exact_total(c: Column | str) -> Column:
+    """Sum of the non-NULL values in double, added up exactly; NULL if there are none.
 
     Values too large for the decimal type are added up as doubles.
     """
     c = F.col(c) if isinstance(c, str) else c
     fits = F.abs(c) < F.lit(1e20)
     exact, huge = to_double(exact_sum(F.when(fits, c))), F.sum(F.when(~fits, c))
-    total = F.coalesce(exact + huge, exact, huge)
-    return F.try_divide(total, F.count(c).cast("double"))
+    return F.coalesce(exact + huge, exact, huge)
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values: exact sum, then one double division."""
+    return F.try_divide(exact_total(c), F.count(c).cast("double"))

@@ -57,41 +57,42 @@ def split_events(raw_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _split(raw_events, typed_event_columns(), EVENT_REASON_COLUMNS)
 
 
+def split_order_lines(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed order rows, quarantined raw order rows with reason)."""
+    return _split(raw_orders.select(*schemas.RAW_ORDER_COLUMNS), typed_order_columns(), ORDER_REASON_COLUMNS)
+
+
 def split_orders(raw_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted prepared orders, quarantined raw order rows with reason).
 
     The monthly mean on accepted rows is taken over accepted rows only.
     """
-    accepted, quarantined = _split(
-        raw_orders.select(*schemas.RAW_ORDER_COLUMNS), typed_order_columns(), ORDER_REASON_COLUMNS
-    )
+    accepted, quarantined = split_order_lines(raw_orders)
     return with_monthly_mean(accepted), quarantined
 
 
 # Reference SQL (DuckDB, over views named after the landed tables), used by
 # the tests to check the quarantined side on an independent engine.
 
-EVENT_QUARANTINE_SQL = f"""
-SELECT datetime, user_id, event_name, page, product_id, order_id, source_file, received_at, reason
-FROM (
-  SELECT *,
+EVENT_REASON_SQL = f"""
     CASE WHEN {sql_text.strict_ts('datetime')} IS NULL THEN 'datetime'
          WHEN {sql_text.integer('user_id')} IS NULL THEN 'user_id'
          WHEN {sql_text.present('event_name')} IS NULL THEN 'event_name'
-         WHEN {sql_text.present('page')} IS NULL THEN 'page' END AS reason
-  FROM shop_events
-) WHERE reason IS NOT NULL
+         WHEN {sql_text.present('page')} IS NULL THEN 'page' END"""
+
+EVENT_QUARANTINE_SQL = f"""
+SELECT datetime, user_id, event_name, page, product_id, order_id, source_file, received_at, reason
+FROM (SELECT *, {EVENT_REASON_SQL} AS reason FROM shop_events) WHERE reason IS NOT NULL
 """
 
-ORDER_QUARANTINE_SQL = f"""
-SELECT datetime, user_id, product_id, order_id, revenue, reason
-FROM (
-  SELECT *,
+ORDER_REASON_SQL = f"""
     CASE WHEN {sql_text.strict_ts('datetime')} IS NULL THEN 'datetime'
          WHEN {sql_text.integer('user_id')} IS NULL THEN 'user_id'
          WHEN {sql_text.integer('product_id')} IS NULL THEN 'product_id'
          WHEN {sql_text.integer('order_id')} IS NULL THEN 'order_id'
-         WHEN {sql_text.amount('revenue')} IS NULL THEN 'revenue' END AS reason
-  FROM shop_orders
-) WHERE reason IS NOT NULL
+         WHEN {sql_text.amount('revenue')} IS NULL THEN 'revenue' END"""
+
+ORDER_QUARANTINE_SQL = f"""
+SELECT datetime, user_id, product_id, order_id, revenue, reason
+FROM (SELECT *, {ORDER_REASON_SQL} AS reason FROM shop_orders) WHERE reason IS NOT NULL
 """

@@ -82,10 +82,13 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     Nothing is inferred and no token is turned into NULL here: missing-value
     tokens are recognised later, column by column, by the typing rules.
     Quotes inside quoted fields are doubled, as spreadsheets write them.
+    Files read together must have their columns in one order; the read fails
+    on a file whose header differs, rather than mix up its columns.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("multiLine", True)
         .csv(path)
@@ -95,10 +98,9 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 def raw_events_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """A landed events CSV, bound by name; landing columns are kept when present."""
     df = read_csv_text(spark, path)
-    bound = bind_columns(df, schemas.EVENTS, schemas.RAW_EVENT_COLUMNS, ("source_file",))
     if "received_at" in df.columns:
-        bound = bound.withColumn("received_at", F.col("received_at").try_cast(T.TimestampNTZType()))
-    return bound
+        df = df.withColumn("received_at", F.col("received_at").try_cast(T.TimestampNTZType()))
+    return bind_columns(df, schemas.EVENTS, schemas.RAW_EVENT_COLUMNS, schemas.LANDING_COLUMNS)
 
 
 def raw_orders_from_csv(spark: SparkSession, path: str) -> DataFrame:
