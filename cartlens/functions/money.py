@@ -40,9 +40,35 @@ def to_double(c: Column) -> Column:
     return c.cast("double")
 
 
-def ratio(total: Column, count: Column) -> Column:
-    """An exact decimal total divided by a count, in double; NULL for a zero count."""
-    return F.try_divide(to_double(total), count.cast("double"))
+def _fits(c: Column) -> Column:
+    """Whether sums of such values stay within the decimal type."""
+    return F.abs(c) < F.lit(1e20)
+
+
+# A sum that is itself added up again is kept in two columns: NAME, the exact
+# sum of the values that fit the decimal type, and NAME_huge, the others in double.
+
+
+def money_sum(c: str, name: str) -> list[Column]:
+    """The sum of a double column, in two columns."""
+    value = F.col(c)
+    exact, huge = exact_sum(F.when(_fits(value), value)), F.sum(F.when(~_fits(value), value))
+    return [F.coalesce(exact, as_money(F.lit(0))).alias(name), F.coalesce(huge, F.lit(0.0)).alias(f"{name}_huge")]
+
+
+def money_times(c: str, count: Column, name: str) -> list[Column]:
+    """A sum in two columns, times a whole number."""
+    return [times(F.col(c), count).alias(name), (F.col(f"{c}_huge") * count).alias(f"{name}_huge")]
+
+
+def money_resum(c: str, name: str) -> list[Column]:
+    """The sum of sums in two columns."""
+    return [F.sum(c).cast(MONEY_DECIMAL).alias(name), F.sum(f"{c}_huge").alias(f"{name}_huge")]
+
+
+def money_value(c: str) -> Column:
+    """A sum in two columns as one double."""
+    return (to_double(F.col(c)) + F.col(f"{c}_huge")).alias(c)
 
 
 def exact_total(c: Column | str) -> Column:
@@ -51,7 +77,7 @@ def exact_total(c: Column | str) -> Column:
     Values too large for the decimal type are added up as doubles.
     """
     c = F.col(c) if isinstance(c, str) else c
-    fits = F.abs(c) < F.lit(1e20)
+    fits = _fits(c)
     exact, huge = to_double(exact_sum(F.when(fits, c))), F.sum(F.when(~fits, c))
     return F.coalesce(exact + huge, exact, huge)
 

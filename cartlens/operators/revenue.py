@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.calendar import day_name, four_digits, monday_week_number, two_digits
 from cartlens.functions import sql_text
-from cartlens.functions.money import exact_sum, ratio, times
+from cartlens.functions.money import money_resum, money_sum, money_times, money_value
 from cartlens.operators.prepare import PREPARED_ORDERS_SQL
 
 
@@ -41,7 +41,7 @@ def order_totals(orders: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per order id (and keys): number of lines with revenue and their exact total."""
     usable = orders.where(F.col("order_id").isNotNull() & F.col("revenue").isNotNull())
     return usable.groupBy("order_id", *keys).agg(
-        F.count(F.lit(1)).alias("lines"), exact_sum("revenue").alias("amount")
+        F.count(F.lit(1)).alias("lines"), *money_sum("revenue", "amount")
     )
 
 
@@ -58,21 +58,21 @@ def _pairs_by_event_keys(events: DataFrame, orders: DataFrame, keys: dict[str, C
         .agg(F.count(F.lit(1)).alias("events"), *extra)
     )
     joined = per_order_key.join(order_totals(orders), "order_id")
-    carried = [c for c in joined.columns if c not in ("order_id", "events", "lines", "amount")]
+    carried = [c for c in joined.columns if c not in ("order_id", "events", "lines", "amount", "amount_huge")]
     return joined.select(
         *carried,
         (F.col("events") * F.col("lines")).alias("pairs"),
-        times(F.col("amount"), F.col("events")).alias("revenue"),
+        *money_times("amount", F.col("events"), "revenue"),
     )
 
 
 def running_total(df: DataFrame, value: str, order: list[str], name: str) -> DataFrame:
-    """Add `name`, the sum of `value` over all rows up to this one in `order`."""
+    """Add `name`, the sum of the money in `value` over all rows up to this one in `order`."""
     # A window without partitioning runs in one task; the input here is one
     # row per calendar period (about 54 weeks or 12 months a year), so it
     # stays tiny whatever the data volume.
     w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(w))
+    return df.withColumns({name: F.sum(value).over(w), f"{name}_huge": F.sum(f"{value}_huge").over(w)})
 
 
 def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -87,15 +87,15 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     keys = {"year": F.year(dt), "week": monday_week_number(dt)}
     pairs = _pairs_by_event_keys(events, orders, keys, [F.min(F.month(dt)).alias("min_month")])
     weekly = pairs.groupBy("year", "week").agg(
-        F.min("min_month").alias("month"), F.sum("revenue").alias("weekly_revenue")
+        F.min("min_month").alias("month"), *money_resum("revenue", "weekly_revenue")
     )
     out = running_total(weekly, "weekly_revenue", ["year", "week"], "cumulative_revenue")
     return out.select(
         four_digits(F.col("year")).alias("year"),
         two_digits(F.col("month")).alias("month"),
         two_digits(F.col("week")).alias("week"),
-        F.col("weekly_revenue").cast("double"),
-        F.col("cumulative_revenue").cast("double"),
+        money_value("weekly_revenue"),
+        money_value("cumulative_revenue"),
     ).orderBy("year", "week")
 
 
@@ -104,15 +104,15 @@ def revenue_by_month(events: DataFrame, orders: DataFrame) -> DataFrame:
     dt = F.col("datetime")
     pairs = _pairs_by_event_keys(events, orders, {"year": F.year(dt), "month": F.month(dt)})
     monthly = pairs.groupBy("year", "month").agg(
-        F.sum("pairs").alias("purchases"), F.sum("revenue").alias("monthly_revenue")
+        F.sum("pairs").alias("purchases"), *money_resum("revenue", "monthly_revenue")
     )
     out = running_total(monthly, "monthly_revenue", ["year", "month"], "cumulative_revenue")
     return out.select(
         four_digits(F.col("year")).alias("year"),
         two_digits(F.col("month")).alias("month"),
         "purchases",
-        F.col("monthly_revenue").cast("double"),
-        F.col("cumulative_revenue").cast("double"),
+        money_value("monthly_revenue"),
+        money_value("cumulative_revenue"),
     ).orderBy("year", "month")
 
 
@@ -120,13 +120,13 @@ def revenue_by_weekday(events: DataFrame, orders: DataFrame) -> DataFrame:
     """Pairs, revenue and mean revenue per day of the week of the purchase event."""
     pairs = _pairs_by_event_keys(events, orders, {"dow": F.dayofweek("datetime")})
     agg = pairs.groupBy("dow").agg(
-        F.sum("pairs").alias("purchases"), F.sum("revenue").alias("revenue")
+        F.sum("pairs").alias("purchases"), *money_resum("revenue", "revenue")
     )
     return agg.select(
         day_name(F.col("dow")).alias("weekday"),
         "purchases",
-        F.col("revenue").cast("double").alias("revenue"),
-        ratio(F.col("revenue"), F.col("purchases")).alias("mean_revenue"),
+        money_value("revenue"),
+        F.try_divide(money_value("revenue"), F.col("purchases").cast("double")).alias("mean_revenue"),
     )
 
 
@@ -135,12 +135,12 @@ def product_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     per_order = purchase_events(events).groupBy("order_id").agg(F.count(F.lit(1)).alias("events"))
     totals = order_totals(orders.where(F.col("product_id").isNotNull()), ("product_id",))
     joined = per_order.join(totals, "order_id")
-    agg = joined.groupBy("product_id").agg(
-        F.sum(F.col("events") * F.col("lines")).alias("purchases"),
-        F.sum(times(F.col("amount"), F.col("events"))).alias("revenue"),
+    sold = joined.select(
+        "product_id", (F.col("events") * F.col("lines")).alias("pairs"), *money_times("amount", F.col("events"), "revenue")
     )
+    agg = sold.groupBy("product_id").agg(F.sum("pairs").alias("purchases"), *money_resum("revenue", "revenue"))
     return agg.select(
-        "product_id", "purchases", F.col("revenue").cast("double").alias("revenue")
+        "product_id", "purchases", money_value("revenue")
     ).orderBy(F.col("revenue").desc(), F.col("product_id"))
 
 
@@ -155,14 +155,14 @@ def user_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     )
     agg = pairs.groupBy("user_id").agg(
         F.sum("pairs").alias("purchases"),
-        F.sum("revenue").alias("revenue"),
+        *money_resum("revenue", "revenue"),
         F.min("first_ts").alias("first_purchase"),
         F.max("last_ts").alias("last_purchase"),
     )
     return agg.select(
         "user_id",
         "purchases",
-        F.col("revenue").cast("double").alias("revenue"),
+        money_value("revenue"),
         "first_purchase",
         "last_purchase",
     ).orderBy(F.col("revenue").desc(), F.col("user_id"))

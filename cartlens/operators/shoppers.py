@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlens.functions.money import MONEY_DECIMAL, times
+from cartlens.functions.money import money_resum, money_times, money_value
 from cartlens.operators.revenue import order_totals, purchase_events
 from cartlens.schemas import FUNNEL_STEPS
 
@@ -82,9 +82,9 @@ def revenue_by_source_page(events: DataFrame, orders: DataFrame) -> DataFrame:
     key = ["user_id", "product_id", "datetime"]
     bought = purchase_events(events).groupBy("order_id", *key).agg(F.count(F.lit(1)).alias("events"))
     bought = bought.join(order_totals(orders), "order_id").select(
-        *key, (F.col("events") * F.col("lines")).alias("purchases"), times(F.col("amount"), F.col("events")).alias("revenue")
+        *key, (F.col("events") * F.col("lines")).alias("purchases"), *money_times("amount", F.col("events"), "revenue")
     )
-    bought = bought.groupBy(*key).agg(F.sum("purchases").alias("purchases"), F.sum("revenue").cast(MONEY_DECIMAL).alias("revenue"))
+    bought = bought.groupBy(*key).agg(F.sum("purchases").alias("purchases"), *money_resum("revenue", "revenue"))
     named = F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
     adds = events.where((F.col("event_name") == "add") & named).dropna(subset=["page", "datetime"])
     adds = adds.groupBy(*key).agg(F.min("page").alias("page"))
@@ -92,10 +92,11 @@ def revenue_by_source_page(events: DataFrame, orders: DataFrame) -> DataFrame:
     last = Window.partitionBy("user_id", "product_id").orderBy("datetime")
     credited = moments.withColumn("source_page", F.last("page", ignorenulls=True).over(last)).where("purchases IS NOT NULL")
     others = bought.where(~named).withColumn("source_page", F.lit(None).cast("string"))
-    columns = ["source_page", "purchases", "revenue"]
+    columns = ["source_page", "purchases", "revenue", "revenue_huge"]
     return (
         credited.select(columns)
         .unionByName(others.select(columns))
         .groupBy("source_page")
-        .agg(F.sum("purchases").alias("purchases"), F.sum("revenue").cast("double").alias("revenue"))
+        .agg(F.sum("purchases").alias("purchases"), *money_resum("revenue", "revenue"))
+        .select("source_page", "purchases", money_value("revenue"))
     )

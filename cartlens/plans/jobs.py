@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens import schemas
-from cartlens.operators import funnels, prepare, profiling, quality, revenue, shoppers, traffic
+from cartlens.operators import exports, funnels, prepare, profiling, quality, revenue, shoppers, traffic
 from cartlens.sources import tables
 
 
@@ -233,6 +233,24 @@ def late_arrivals(spark: SparkSession, data_dir: str, lateness_seconds: int = 36
     return profiling.late_arrivals(tables.raw_events(spark, data_dir), lateness_seconds)
 
 
+# Daily order exports
+
+
+def exported_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable lines of all daily order exports."""
+    return exports.usable_lines(tables.read_table(spark, data_dir, schemas.ORDER_EXPORTS))
+
+
+def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exported order as its last usable line has it."""
+    return exports.latest_orders(exported_lines(spark, data_dir))
+
+
+def revenue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily export added in new orders and changed in earlier ones."""
+    return exports.revenue_corrections(exported_lines(spark, data_dir)).orderBy("exported_at")
+
+
 # Rules and gates
 
 

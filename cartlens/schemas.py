@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 EVENTS = "shop_events"
 ORDERS = "shop_orders"
+ORDER_EXPORTS = "shop_order_exports"
 RULES = "quality_rules"
 
 # Columns every landed events file must carry (plus landing metadata).
