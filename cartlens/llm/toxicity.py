@@ -47,12 +47,13 @@ REMEMBERED = 300_000
 
 
 def edits_allowed(entry: str) -> int:
-    """Typing errors forgiven in a word; none in short words and stems (which end in *)."""
-    return 0 if entry.endswith("*") or len(entry) < 5 else 1 if len(entry) < 9 else 2
+    """Typing errors forgiven in a word or a stem (which ends in *); none in short ones."""
+    letters = len(entry.rstrip("*"))
+    return 0 if letters < 5 else 1 if letters < 9 else 2
 
 
 class Lexicon:
-    """Matches words against all entries at once. The first letter must be right."""
+    """Matches words against all entries at once."""
 
     def __init__(self, weights: dict[str, float]):
         self.weights = weights
@@ -61,6 +62,7 @@ class Lexicon:
         self.most_edits = [0]
         for word in weights:
             node, allowed = 0, edits_allowed(word)
+            self.most_edits[0] = max(self.most_edits[0], allowed)
             for letter in [*word.rstrip("*"), *("*" if word.endswith("*") else "")]:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
@@ -74,13 +76,13 @@ class Lexicon:
         self.states: list[dict[int, int]] = []
         self.after: list[dict[str, int]] = []
         self.ends: list[tuple[str, int] | None] = []
-        self.stems: list[str | None] = []
+        self.stems: list[tuple[str, int] | None] = []
         self.known: dict[tuple, int] = {}
-        self.start = self._state({0: 0}, closed=True)
+        self.start = self._state({0: 0})
 
-    def _state(self, nodes: dict[int, int], closed: bool = False) -> int:
+    def _state(self, nodes: dict[int, int]) -> int:
         """Number of the state with these nodes, and those that missing letters lead on to; -1 if empty."""
-        queue = [] if closed else list(nodes.items())
+        queue = list(nodes.items())
         while queue:
             node, edits = queue.pop()
             for letter, child in self.children[node].items():
@@ -96,8 +98,9 @@ class Lexicon:
             self.after.append({})
             ends = [(e, self.entry[n]) for n, e in nodes.items() if self.entry[n] and e <= edits_allowed(self.entry[n])]
             self.ends.append(min(ends)[::-1] if ends else None)
-            stems = [self.entry[self.children[n]["*"]] for n, e in nodes.items() if e == 0 and "*" in self.children[n]]
-            self.stems.append(stems[0] if stems else None)
+            stems = [(e, self.entry[self.children[n]["*"]]) for n, e in nodes.items() if "*" in self.children[n]]
+            stems = [(e, stem) for e, stem in stems if e <= edits_allowed(stem)]
+            self.stems.append(min(stems)[::-1] if stems else None)
         return self.known[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -111,11 +114,10 @@ class Lexicon:
             if letter in self.children[node] and letter != "*":
                 child = self.children[node][letter]
                 nodes[child] = min(edits, nodes.get(child, 99))
-            if state != self.start:
-                reach(node, edits + 1)
-                for known, child in self.children[node].items():
-                    if known != "*":
-                        reach(child, edits + 1)
+            reach(node, edits + 1)
+            for known, child in self.children[node].items():
+                if known != "*":
+                    reach(child, edits + 1)
         number = self.after[state][letter] = self._state(nodes)
         return number
 
@@ -125,22 +127,27 @@ class Lexicon:
         for letter in word:
             state = self.after[state].get(letter) if letter in self.after[state] else self._step(state, letter)
             if state < 0:
-                return (stem, 0) if stem else None
-            stem = self.stems[state] or stem
+                return stem
+            here = self.stems[state]
+            stem = here if here and (not stem or here[1] <= stem[1]) else stem
         end = self.ends[state]
-        return end if end and (end[1] == 0 or not stem) else (stem, 0) if stem else None
+        return end if end and (not stem or end[1] <= stem[1]) else stem
 
 
 class Matches(dict):
-    """Matches of the words met so far; a new word is matched when it is asked for."""
+    """Matches of the words met so far; a new word is matched when it is asked for.
 
-    def __init__(self, weights: dict[str, float]):
-        self.lexicon = Lexicon(weights)
+    `usual` words are words of their own, not misspellings of an entry.
+    """
+
+    def __init__(self, weights: dict[str, float], usual: Iterable[str] = ()):
+        self.lexicon, self.usual = Lexicon(weights), frozenset(usual)
 
     def __missing__(self, word: str) -> tuple[str, int] | None:
         if len(self) >= REMEMBERED:
             self.clear()
-        found = self[word] = self.lexicon.match(word)
+        found = self.lexicon.match(word)
+        found = self[word] = None if found and found[1] and word in self.usual else found
         return found
 
 
@@ -175,13 +182,13 @@ def _probability(row: tuple[float, float, float] | None, model: dict) -> float:
     return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def _parts(text: str) -> set[str]:
-    """Different words of a text and their stems."""
+def _parts(text: str, stems: bool = True) -> set[str]:
+    """Different words of a text and, if wanted, their stems."""
     found = set(WORD.findall(text.lower()))
-    return found | {w[:n] + "*" for w in found for n in STEM_LETTERS if len(w) > n}
+    return found if not stems else found | {w[:n] + "*" for w in found for n in STEM_LETTERS if len(w) > n}
 
 
-def _document_counts(texts: DataFrame, wanted: Iterable[str] | None = None) -> DataFrame:
+def _document_counts(texts: DataFrame, wanted: Iterable[str] | None = None, stems: bool = True) -> DataFrame:
     """part, n: number of texts that have each word or stem (only `wanted` ones, if given)."""
     shared = texts.sparkSession.sparkContext.broadcast(set(wanted)) if wanted is not None else None
 
@@ -189,7 +196,7 @@ def _document_counts(texts: DataFrame, wanted: Iterable[str] | None = None) -> D
         for batch in batches:
             counts: Counter = Counter()
             for text in batch["text"]:
-                counts.update(_parts(text) if shared is None else _parts(text) & shared.value)
+                counts.update(_parts(text, stems) if shared is None else _parts(text, stems) & shared.value)
             yield pd.DataFrame({"part": list(counts), "n": list(counts.values())}).astype({"part": str, "n": "int64"})
 
     return texts.select("text").mapInPandas(count, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
@@ -252,7 +259,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
     totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(True, 0), totals.get(False, 0)
     share = (toxic + 0.5) / (toxic + clean + 1)
-    model = {"weights": {}, "bias": math.log(share / (1 - share)), "slopes": [0.0] * 3}
+    model = {"weights": {}, "usual": [], "bias": math.log(share / (1 - share)), "slopes": [0.0] * 3}
     if not toxic or not clean:
         return model
     frequent = _document_counts(known.where("toxic")).where(F.col("n") >= MIN_DOCUMENTS)
@@ -263,8 +270,19 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
         return model
     weights = model["weights"]
 
+    def mistaken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lexicon = Lexicon(weights)
+        for batch in batches:
+            yield batch[[(lexicon.match(word) or ("", 0))[1] > 0 for word in batch["part"]]]
+
+    # Words that clean texts use as readily as toxic ones, but that look like misspelt entries.
+    words = _document_counts(known.where("NOT toxic"), stems=False).where(F.col("n") >= MIN_DOCUMENTS)
+    alike = {r["part"]: r["n"] for r in words.mapInPandas(mistaken, words.schema).collect()}
+    in_toxic = {r["part"]: r["n"] for r in _document_counts(known.where("toxic"), alike).collect()}
+    usual = model["usual"] = [w for w, n in alike.items() if in_toxic.get(w, 0) / toxic <= 2 * n / clean]
+
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matches = Matches(weights)
+        matches = Matches(weights, usual)
         for batch in batches:
             rows = [features(t, matches) or (0.0, 0.0, 0.0) for t in batch["text"]]
             yield pd.DataFrame(rows, columns=["a", "b", "c"]).assign(toxic=batch["toxic"].to_numpy())
@@ -279,7 +297,7 @@ def toxicity(model: dict):
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matches = Matches(model["weights"])
+        matches = Matches(model["weights"], model["usual"])
         for texts in batches:
             yield pd.Series([_probability(features(t, matches) if t else None, model) for t in texts], dtype="float64")
 

@@ -170,14 +170,15 @@ def edits(a: str, b: str) -> int:
 
 
 def test_lexicon_matches_like_edit_distance():
-    """After the first letter, which must be right, the fewest edits decide."""
+    """The fewest edits decide, at the first letter too; a stem is compared with every beginning of the word."""
     rng = random.Random(4)
     word = lambda n: "".join(rng.choices("ab", k=n))
-    entries = {word(rng.randint(3, 11)): 1.0 for _ in range(12)}
+    entries = {word(rng.randint(3, 11)): 1.0 for _ in range(6)} | {word(rng.randint(6, 8)) + "*": 1.0 for _ in range(2)}
+    distance = lambda text, e: min(edits(text[:n], e[:-1]) for n in range(1, len(text) + 1)) if e.endswith("*") else edits(text, e)
     lexicon = toxicity.Lexicon(entries)
     for _ in range(2000):
         text = word(rng.randint(1, 13))
-        distances = [edits(text[1:], e[1:]) for e in entries if e[0] == text[0] and edits(text[1:], e[1:]) <= toxicity.edits_allowed(e)]
+        distances = [distance(text, e) for e in entries if distance(text, e) <= toxicity.edits_allowed(e)]
         found = lexicon.match(text)
         assert (found[1] if found else None) == min(distances, default=None), (text, entries)
 
@@ -185,7 +186,13 @@ def test_lexicon_matches_like_edit_distance():
 def test_stems_match_inflections():
     lexicon = toxicity.Lexicon({"grumb*": 2.0, "nasty": 1.0})
     assert lexicon.match("grumbling") == lexicon.match("grumb") == ("grumb*", 0)
-    assert lexicon.match("grumling") is None and lexicon.match("nastey") == ("nasty", 1)
+    assert lexicon.match("grumling") == lexicon.match("krumbling") == ("grumb*", 1)
+    assert lexicon.match("nastey") == lexicon.match("masty") == ("nasty", 1) and lexicon.match("gruesome") is None
+
+
+def test_usual_words_are_no_misspellings():
+    matches = toxicity.Matches({"nasty": 2.0}, ["hasty"])
+    assert matches["hasty"] is None and matches["nasti"] == ("nasty", 1)
 
 
 def test_quoted_and_scattered_hits_score_lower():
@@ -211,6 +218,10 @@ def test_toxicity_is_learned_from_labels(spark):
     labels = labels.unionByName(spark.createDataFrame([(None, 1), (5, None)], labels.schema))
     kept = {r.doc_id for r in toxicity.drop_toxic(docs, labels).collect()}
     assert kept == {i for i, _, toxic in rows if not toxic}
+    # Misspelt on purpose, once at the first letter.
+    misspelt = spark.createDataFrame([("word1 word2 kruntish snerlish word3",), ("word1 word2 word3",)], "text string")
+    score = toxicity.toxicity(toxicity.fit(docs, labels))
+    assert [r[0] >= toxicity.THRESHOLD for r in misspelt.select(score("text")).collect()] == [True, False]
     nothing = toxicity.fit(docs, labels.where("toxic > 5"))
     assert docs.where(toxicity.toxicity(nothing)("text") > 0.6).count() == 0
     assert np.isclose(toxicity._probability(None, nothing), 0.5)
