@@ -97,6 +97,12 @@ def test_documents_that_agree_in_two_bands_meet_in_a_full_one(spark):
     assert {(b"%03d" % (i + 1), b"%03d" % i) for i in range(0, 400, 2)} <= found and len(found) < 3 * 400
 
 
+def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
+    rows = [(7, "one two three"), (7, "one two three"), (None, "one two three"), (None, "four five"), (None, "four five"), (7, "six"), (None, None)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(7, "one two three"), (None, "four five"), (7, "six"), (None, None)])
+
+
 def test_copies_that_are_similar_only_to_their_original_are_one_class(spark):
     rng = random.Random(6)
     original = [f"w{i}" for i in range(300)]
