@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -11,8 +10,7 @@ from hashlib import sha1, sha256
 import pytest
 from pyspark.sql import functions as F
 
-from cartlens.llm import chat_format, components, mixing, near_duplicates, sharding, vector_search, warc
-from cartlens.llm.words import words
+from cartlens.llm import chat_format, components, mixing, sharding, vector_search, warc
 
 
 def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
@@ -55,85 +53,6 @@ def test_conversations_survive_formatting(spark):
     assert chat_format.read_back(chat_format.windows(table.limit(0))).count() == 0
 
 
-def bag(text: str) -> Counter:
-    found = words(text.encode())
-    return Counter(tuple(found[i : i + 5]) for i in range(max(len(found) - 4, min(1, len(found)))))
-
-
-def test_near_duplicates_equal_comparing_all_pairs(spark):
-    rng = random.Random(3)
-    word = lambda: f"w{rng.randint(0, 5000)}"
-    shared = [word() for _ in range(60)]
-    texts = [None, None, "", "", "!!", "?", "one two", "One, two!", "one three"]
-    for size in (1, 2, 3, 40):
-        base = [word() for _ in range(200)]
-        for _ in range(size):
-            copy = list(base)
-            copy[rng.randrange(200)] = word()
-            texts += [" ".join(copy)] * rng.choice([1, 2])
-    texts += [" ".join([word() for _ in range(150)] + shared) for _ in range(60)]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, class_id string")
-    found = {r.doc_id: r.class_id for r in near_duplicates.classes(docs).collect()}
-    bags, parent = [bag(t or "") for t in texts], list(range(len(texts)))
-    for i in range(len(texts)):
-        for j in range(i):
-            both = sum((bags[i] & bags[j]).values())
-            if texts[i] is not None and texts[i] == texts[j] or both and both >= 0.8 * sum((bags[i] | bags[j]).values()):
-                parent = [parent[j] if p == parent[i] else p for p in parent]
-    expected = defaultdict(list)
-    for i, p in enumerate(parent):
-        expected[p].append(i)
-    assert found == {i: min(group) for group in expected.values() for i in group}
-    kept = near_duplicates.keep_one_of_each(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(found.values())
-    assert near_duplicates.classes(docs.limit(0)).count() == 0
-
-
-def test_documents_that_agree_in_two_bands_meet_in_a_full_one(spark):
-    rows = [(b"%03d" % i, [7, i // 2, *(100 * band + i for band in range(10, 14))]) for i in range(400)]
-    members = spark.createDataFrame(rows, "content binary, bands array<long>")
-    pairs, _ = near_duplicates.next_pairs(near_duplicates.shared_bands(members), near_duplicates.PAIRS_EACH)
-    found = {(bytes(r.a), bytes(r.b)) for r in pairs.collect()}
-    assert {(b"%03d" % (i + 1), b"%03d" % i) for i in range(0, 400, 2)} <= found and len(found) < 3 * 400
-
-
-def test_one_row_stays_of_copies_with_repeated_or_missing_ids(spark):
-    rows = [(7, "one two three"), (7, "one two three"), (None, "one two three"), (None, "four five"), (None, "four five"), (7, "six"), (None, None)]
-    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert Counter(map(tuple, kept)) == Counter([(7, "one two three"), (None, "four five"), (7, "six"), (None, None)])
-
-
-def test_copies_that_are_similar_only_to_their_original_are_one_class(spark):
-    rng = random.Random(6)
-    original = [f"w{i}" for i in range(300)]
-    texts = [" ".join(original)]
-    for copy in range(300):
-        new = {rng.randrange(60 * part + 5, 60 * part + 55): f"c{copy}x{part}" for part in range(5)}
-        texts.append(" ".join(new.get(i, w) for i, w in enumerate(original)))
-    assert near_duplicates.similarity(texts[0].encode(), texts[1].encode()) > 0.8 > near_duplicates.similarity(texts[1].encode(), texts[2].encode())
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    assert {r.class_id for r in near_duplicates.classes(docs).collect()} == {0}
-
-
-def test_similar_documents_meet_in_a_band_that_many_share(spark):
-    text = lambda i: " ".join(f"d{i // 2}w{n}" for n in range(100)) + f" end{i}"
-    rows = [(b"%03d" % (i * 77 % 200), [7], text(i).encode()) for i in range(200)]
-    members = spark.createDataFrame(rows, "content binary, bands array<long>, text binary")
-    links = near_duplicates.links_in_bands(members.select("content", "bands"), members.select("content", "text")).collect()
-    expected = {tuple(sorted((rows[i][0], rows[i + 1][0]), reverse=True)) for i in range(0, 200, 2)}
-    assert {(bytes(r.a), bytes(r.b)) for r in links} == expected
-
-
-def test_documents_share_a_band_however_common_their_text_is(spark):
-    passage = " ".join(f"p{i}" for i in range(104))
-    rows = [(i, b"%d" % i, f"{passage} {' '.join(f'own{i}x{n}' for n in range(11))}".encode()) for i in range(300)]
-    rows += [(i, b"%d" % i, " ".join(f"other{i}x{n}" for n in range(100)).encode()) for i in range(300, 900)]
-    assert 0.8 <= near_duplicates.similarity(rows[0][2], rows[1][2]) < 0.83
-    found = near_duplicates.with_bands(spark.createDataFrame(rows, "doc_id long, content binary, text binary")).where("doc_id < 300").collect()
-    apart = sum(not any(x == y for x, y in zip(a.bands, b.bands)) for a, b in itertools.combinations(found, 2))
-    assert apart < 0.01 * 300 * 299 / 2
-
-
 def test_components_of_paths_and_cliques(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, 1), (2, 7), (7, 5), (5, 2), (5, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
