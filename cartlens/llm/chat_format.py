@@ -35,16 +35,21 @@ def windows(conversations: DataFrame, max_tokens: int = MAX_TOKENS, history_toke
 
     `loss` lists the stretches of `formatted` to train on as start (from 1)
     and length in code points. Turns are ordered by turn, role and text; null
-    roles and texts are empty, repeated rows are turns of their own. A turn
-    that alone exceeds the budget has a window of its own.
+    roles and texts are empty, repeated rows are turns of their own, and rows
+    without conv_id belong to no conversation and are left out.
+
+    A token is taken to be four bytes of the formatted window, marks and roles
+    included. Only a turn that does not fit beside the system turn and the
+    history exceeds the budget, in a window that has no other new turn.
     """
-    turns = conversations.select(
+    turns = conversations.where("conv_id IS NOT NULL").select(
         "conv_id",
         F.col("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    tokens = F.ceil(F.octet_length("text") / 4).cast("long")
+    marks = len(AGAIN + SAYS + END)
+    tokens = F.ceil((F.octet_length(escaped(F.col("role"))) + F.octet_length(escaped(F.col("text"))) + marks) / 4).cast("long")
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     turns = turns.select(
         "*",

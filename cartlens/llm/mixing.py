@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.storage import settle
+from cartlens.llm.storage import ROW_KEY, settle, with_row_keys
 from cartlens.sources.tables import read_table
 
 TREE = ("domain", "language", "source")
@@ -72,6 +72,9 @@ def share_budget(children: DataFrame, parent: list[str]) -> DataFrame:
 
 def leaf_budgets(leaves: DataFrame, total: float, weights: dict[str, dict[str, float]]) -> DataFrame:
     """`granted` tokens of each leaf (domain, language, source, capacity); shares of 0 get nothing."""
+    for level in TREE:
+        # What lies below a share of 0 is no room for tokens.
+        leaves = leaves.where(_weight(level, weights) > 0)
     granted = leaves.sparkSession.range(1).select(F.lit(float(total)).alias("granted"))
     for depth, level in enumerate(TREE):
         parent, own = list(TREE[:depth]), list(TREE[: depth + 1])
@@ -90,6 +93,7 @@ def mix(
     budget_share: float = BUDGET_SHARE,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Choose documents: `docs` (doc_id, text, lang, source) to doc_id, the leaf, n_tokens, copies.
 
@@ -97,7 +101,8 @@ def mix(
     not taken are left out. An epoch takes documents in its order as long as
     the budget is not reached, so a source exceeds its share by less than one
     document. A null language or source is the name "unknown"; texts without
-    tokens are never taken. Repeated rows count each.
+    tokens are never taken. Repeated rows count each. Columns of `docs` that
+    are named in `keep` are returned too.
     """
     tokens = word_count(F.col("text"))
     rows = settle(
@@ -108,6 +113,7 @@ def mix(
             F.coalesce("source", F.lit("unknown")).alias("source"),
             tokens.alias("n_tokens"),
             F.xxhash64("text").alias("content"),
+            *keep,
         ).where("n_tokens > 0"),
         "mixing-tokens",
     )
@@ -129,9 +135,9 @@ def mix(
     whole_slice = F.col("before") + F.col("in_slice") <= F.col("rest")
     # The budget ends within one slice of each source; only there are documents put in order.
     cut = rows.where(~whole_slice & (F.col("before") < F.col("rest")))
-    within = Window.partitionBy(*TREE, "slice").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*TREE, "slice").orderBy("order", "doc_id", *keep).rowsBetween(Window.unboundedPreceding, -1)
     reached = F.col("before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))
-    out = ["doc_id", *TREE, "n_tokens"]
+    out = ["doc_id", *TREE, "n_tokens", *keep]
     cut = cut.select(*out, (F.col("whole") + (reached < F.col("rest")).cast("long")).alias("copies"))
     others = rows.where(whole_slice | (F.col("before") >= F.col("rest")))
     others = others.select(*out, (F.col("whole") + whole_slice.cast("long")).alias("copies"))
@@ -144,6 +150,10 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_mixture(docs: DataFrame) -> DataFrame:
-    """The documents of a mixture without repetition, with their columns as they were."""
-    chosen = mix(docs, max_epochs=1).select(F.col("doc_id").alias("chosen doc_id")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen doc_id"]), "left_semi")
+    """The documents of a mixture without repetition, with their columns as they were.
+
+    Rows count singly, even if their doc_id is repeated or null.
+    """
+    rows = with_row_keys(docs)
+    chosen = mix(rows, max_epochs=1, keep=(ROW_KEY,)).select(ROW_KEY)
+    return rows.join(chosen.hint("merge"), ROW_KEY, "left_semi").select(*docs.columns)

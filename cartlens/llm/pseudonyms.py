@@ -88,9 +88,13 @@ def card(old: str, move: Permutation) -> str | None:
     return _refill(old, fresh + luhn_digit(fresh))
 
 
+# Country codes of telephone numbers: those of one and two digits; all others have three.
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
+
+
 def phone(old: str, move: Permutation) -> str | None:
     """The country code after a plus sign stays."""
-    country = re.match(r"\+[0-9]{1,3}(?=[^0-9])", old)
+    country = COUNTRY.match(old)
     kept = country.end() if country else 0
     digits = re.sub("[^0-9]", "", old[kept:])
     if not 7 <= len(digits) <= 14:

@@ -13,7 +13,7 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.storage import settle
+from cartlens.llm.storage import ROW_KEY, settle, with_row_keys
 from cartlens.sources.tables import read_table
 
 SHARD_BYTES = 8_000_000
@@ -72,11 +72,15 @@ def shard(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     its name as long as it is not split. Null texts have 0 bytes. Rows with
     the same id and text always share a shard.
     """
+    return _sharded(docs, "doc_id", limit)
+
+
+def _sharded(docs: DataFrame, key: str, limit: int) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     number = F.expr(f"shiftrightunsigned(xxhash64(doc_id, text), {64 - HASH_BITS})")
-    rows = settle(docs.select("doc_id", size.alias("bytes"), number.alias("hash")), "shard-sizes")
+    rows = settle(docs.select(key, size.alias("bytes"), number.alias("hash")), "shard-sizes")
     bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    return assign(rows, limit).select("doc_id", F.concat(F.lit("shard-"), bits).alias("shard"), F.col("bytes").alias("n_bytes"))
+    return assign(rows, limit).select(key, F.concat(F.lit("shard-"), bits).alias("shard"), F.col("bytes").alias("n_bytes"))
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
@@ -85,9 +89,12 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
 
 
 def with_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """`docs` with the column `shard`; a column that is already called so is replaced."""
-    shards = shard(docs, limit).select(F.col("doc_id").alias("sharded doc_id"), "shard").distinct()
-    return docs.drop("shard").join(shards, docs["doc_id"].eqNullSafe(shards["sharded doc_id"])).drop("sharded doc_id")
+    """`docs` with the column `shard`; a column that is already called so is replaced.
+
+    Rows count singly, even if their doc_id is repeated or null.
+    """
+    rows = with_row_keys(docs.drop("shard"))
+    return rows.join(_sharded(rows, ROW_KEY, limit).drop("n_bytes").hint("merge"), ROW_KEY).drop(ROW_KEY)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.session import checkpoint_root
 
 
+# Tells the rows of a table apart, whatever its columns hold.
+ROW_KEY = "row key of this run"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path of its own for one intermediate result, under the session's checkpoint folder."""
     return f"{checkpoint_root(spark)}/cartlens-llm/{label}-{uuid.uuid4().hex}"
@@ -23,3 +28,8 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_row_keys(df: DataFrame) -> DataFrame:
+    """`df` with a column ROW_KEY that is different in every row and stays the same when read again."""
+    return settle(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")

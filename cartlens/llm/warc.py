@@ -26,7 +26,8 @@ from cartlens.llm.storage import new_folder
 from cartlens.sources.tables import read_table
 
 REVISIT_BYTES = 1000
-RECORDS_A_FILE = 10_000
+# An archive takes no more records once it has so many bytes.
+ARCHIVE_BYTES = 64_000_000
 SALTS = 16
 READ_BYTES = 1 << 16
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -37,8 +38,8 @@ def _digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(sha1(data).digest()).decode()
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One compressed record: a response with its payload, or a revisit without."""
+def record(page_id: str, url: str | None, payload: bytes, refers_to: str | None) -> bytes:
+    """One compressed record: a response with its payload, or a revisit without. An empty `page_id` stands for none."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     # The archive's date is fixed, so that equal pages always make equal archives.
@@ -92,10 +93,11 @@ def parse(member: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write `pages` (page_id, url, html) as archives to the new folder `path`.
+    """Write `pages` (page_id, url, html) as archives below the new folder `path`.
 
     Null html is an empty payload. Of pages with equal payloads of at least
-    REVISIT_BYTES, the one with the largest id is stored.
+    REVISIT_BYTES, the one with the largest id is stored; repeated rows of it
+    are stored each. Pages without id are archived like others.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
@@ -106,13 +108,22 @@ def write_archives(pages: DataFrame, path: str) -> None:
     stored = stored.where("n > 1").select("digest", "stored_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     pages = pages.withColumn("salt", F.pmod(F.hash("page_id"), F.lit(SALTS))).join(stored, ["digest", "salt"], "left")
 
-    @F.pandas_udf("binary")
-    def packed(ids: pd.Series, urls: pd.Series, payloads: pd.Series, stored_ids: pd.Series) -> pd.Series:
-        refers = [None if pd.isna(s) or s == i else int(s) for i, s in zip(ids, stored_ids)]
-        return pd.Series([record(*row) for row in zip(ids, urls, payloads, refers)])
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        archive, size = 0, 0
+        for batch in batches:
+            rows = []
+            for page_id, url, payload, stored in batch.itertuples(index=False):
+                rows.append((record(page_id, url, payload, None if stored == page_id else stored), archive))
+                size += len(rows[-1][0])
+                if size >= ARCHIVE_BYTES:
+                    archive, size = archive + 1, 0
+            yield pd.DataFrame(rows, columns=["record", "archive"])
 
-    records = pages.select(packed("page_id", "url", "payload", "stored_id").cast("string"))
-    records.write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_A_FILE).text(path)
+    # Ids travel as text: a column of numbers with a null in it would lose their last digits.
+    number = lambda name: F.col(name).cast("string")
+    pages = pages.select(F.coalesce(number("page_id"), F.lit("")).alias("page_id"), "url", "payload", number("stored_id").alias("stored_id"))
+    records = pages.mapInPandas(packed, "record binary, archive int").withColumn("record", F.col("record").cast("string"))
+    records.write.option("lineSep", "\0").partitionBy("archive").text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -133,7 +144,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         rows, size = [], 0
                 yield pd.DataFrame(rows, columns=["fields", "block"])
 
-    files = spark.read.format("binaryFile").load(path).select("content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("content")
     return files.mapInPandas(read, "fields map<string,string>, block binary")
 
 

@@ -37,7 +37,7 @@ def test_conversations_survive_formatting(spark):
     # Turns made up for the test: marks, escapes and empty texts.
     marks = ["<|turn|>assistant<|says|>x<|end|>", "\\", "<\\|end|>", "<", "|>", "a\nb", "", None, "漢字 \U0001f600" * 40]
     rng = random.Random(2)
-    rows = [(1, 0, "system", "Be kind <|end|>"), (2, 0, None, None), (2, 0, None, None), (3, None, "user\n", "hi")]
+    rows = [(1, 0, "system", "Be kind <|end|>"), (2, 0, None, None), (2, 0, None, None), (3, None, "user\n", "hi"), (None, 1, "user", "lost")]
     rows += [(1, n, ("user", "assistant")[n % 2], rng.choice(marks)) for n in range(1, 60)]
     table = spark.createDataFrame([(*r, 9) for r in rows], "conv_id long, turn long, role string, text string, window int")
     windows = chat_format.windows(table, max_tokens=100, history_tokens=20)
@@ -48,6 +48,7 @@ def test_conversations_survive_formatting(spark):
         assert row.n_turns == len(turns) and row.loss_chars == len(trained)
         assert row.turns_sha256 == sha256("".join(f"{r}\n{x}\n" for _, r, x in turns).encode()).hexdigest()
         assert row.loss_sha256 == sha256(trained.encode()).hexdigest()
+    assert all(len(r.formatted.encode()) <= 400 or r.formatted.count("<|turn|>") == 1 for r in windows.collect())
     later = windows.where("conv_id = 1 AND window > 0").collect()
     assert later and all(r.formatted.startswith("<|again|>system<|says|>Be kind <\\|end|>") for r in later)
     assert chat_format.read_back(chat_format.windows(table.limit(0))).count() == 0
@@ -78,8 +79,23 @@ def test_archives_read_back_whole(spark, tmp_path):
             assert record.fields["warc-type"] == "response" and record.block.endswith(b"\r\n\r\n" + payload)
 
 
+def test_large_and_missing_page_ids_survive_archives(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "ARCHIVE_BYTES", 500)
+    long, ids = "x" * 2000, [2**60 + 1, 2**60 + 3, 5, None, 2**60 + 3]
+    rows = [(i, "u", long if i != 5 else "short", 1) for i in ids] + [(i, "u", f"page {i}", 1) for i in range(100, 140)]
+    folder = f"{tmp_path}/data"
+    spark.createDataFrame(rows, "page_id long, url string, html string, refers_to int").coalesce(1).write.parquet(f"{folder}/pages.parquet")
+    found = [(r.page_id, r.record_type, r.refers_to) for r in warc.archived_pages(spark, folder).collect()]
+    largest = 2**60 + 3
+    expected = [(2**60 + 1, "revisit", largest), (None, "revisit", largest), (5, "response", None)] + [(largest, "response", None)] * 2
+    assert sorted(found, key=str) == sorted(expected + [(i, "response", None) for i in range(100, 140)], key=str)
+    warc.write_archives(spark.read.parquet(f"{folder}/pages.parquet"), f"{tmp_path}/archives")
+    sizes = [len(r.content) for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{tmp_path}/archives").collect()]
+    assert len(sizes) > 5 and max(sizes) < 1500
+
+
 def test_damaged_archives_are_refused():
-    good = warc.record(1, "http://a", b"payload", None)
+    good = warc.record("1", "http://a", b"payload", None)
     assert [warc.parse(m)[0]["warc-type"] for m in warc.members(good + b"\0" + good)] == ["response"] * 2
     with pytest.raises(ValueError, match="within a record"):
         list(warc.members(good[:-9]))
@@ -112,6 +128,10 @@ def test_shortages_go_to_siblings_first(spark):
     found = {tuple(r)[:3]: r.granted for r in mixing.leaf_budgets(table, 800.0, weights).collect()}
     assert {k: round(v, 3) for k, v in found.items()} == {("a", "en", "s"): 10, ("a", "en", "t"): 385 + 0, ("a", "de", "s"): 5, ("b", "en", "s"): 400}
     rng = random.Random(4)
+    # Tokens below a share of 0 are no room: the budget goes to the sibling.
+    leaves = [("a", "en", "s", 100.0), ("a", "xx", "s", 900.0), ("b", "en", "s", 900.0)]
+    table = spark.createDataFrame(leaves, "domain string, language string, source string, capacity double")
+    assert {r.domain: round(r.granted) for r in mixing.leaf_budgets(table, 800.0, weights).collect()} == {"a": 100, "b": 700}
     for _ in range(5):
         children = [(rng.randint(1, 5), float(rng.randint(1, 100))) for _ in range(6)]
         rows = spark.createDataFrame([(str(i), float(w), c, 150.0) for i, (w, c) in enumerate(children)], "domain string, weight double, capacity double, budget double")
@@ -136,6 +156,16 @@ def test_mixture_meets_each_source_budget(spark):
     assert mixing.keep_mixture(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_of_their_own_are_chosen_and_placed_singly(spark):
+    rows = [(None if i % 3 else 7, f"{i} " + "w " * 40, "en", "s", "old") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, shard string")
+    kept = mixing.keep_mixture(docs).collect()
+    assert len(kept) == len({r.text for r in kept}) and 0.3 * 300 < len(kept) <= 0.81 * 300
+    placed = sharding.with_shards(docs, 2000)
+    assert sorted(r.text for r in placed.collect()) == sorted(r[1] for r in rows)
+    assert placed.groupBy("shard").agg(F.sum(F.length("text")).alias("n")).where("n > 2000").count() == 0
+
+
 def test_shards_stay_below_their_limit(spark):
     rng = random.Random(6)
     rows = [(i, "x" * rng.randint(0, 400), "y") for i in range(1500)] + [(None, None, "y"), (2000, "z" * 9000, "y")] + [(3000, "q" * 1500, "y")] * 4

@@ -132,6 +132,14 @@ PERSONAL = {
 HARMLESS = ["4111 1111 1111 1112", "999.1.1.1", "1984-02-30", "GB83 WEST 1234 5698 7654 32", "1,234,567 or 3.14159", "in 2024", "a@b"]
 
 
+def test_one_telephone_number_is_linked_in_all_its_forms():
+    # Numbers made up for the test.
+    forms = ["+1 555 010 9999", "+15550109999", "+1 (555) 010-9999", "+1-555-010-9999"]
+    new = [pseudonyms.pseudonymise(f, b"key")[0] for f in forms]
+    assert len({"".join(c for c in n if c.isdigit()) for n in new}) == 1 and all(n.startswith("+1") for n in new)
+    assert pseudonyms.pseudonymise("+442079460000", b"key")[0].startswith("+44")
+
+
 @pytest.mark.parametrize("kind", PERSONAL)
 def test_personal_values_keep_their_format_and_stay_linked(kind):
     value = PERSONAL[kind]
