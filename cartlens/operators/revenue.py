@@ -89,6 +89,11 @@ def weekly_revenue(events: DataFrame, orders: DataFrame) -> DataFrame:
     weekly = pairs.groupBy("year", "week").agg(
         F.min("min_month").alias("month"), *money_resum("revenue", "weekly_revenue")
     )
+    return weekly_report(weekly)
+
+
+def weekly_report(weekly: DataFrame) -> DataFrame:
+    """The weekly revenue report from exact revenue per `year` and `week` and the week's first `month`."""
     out = running_total(weekly, "weekly_revenue", ["year", "week"], "cumulative_revenue")
     return out.select(
         four_digits(F.col("year")).alias("year"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.money import money_resum, money_times, money_value
@@ -12,7 +12,8 @@ from cartlens.schemas import FUNNEL_STEPS
 SESSION_GAP_SECONDS = 1800
 
 
-def _seconds(column: str):
+def epoch_seconds(column: str) -> Column:
+    """Seconds since 1970 of a time without zone."""
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column))
 
 
@@ -28,7 +29,7 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         F.count(F.lit(1)).alias("events"), *[c.alias(name) for name, c in counts.items()]
     )
     in_order = Window.partitionBy("user_id").orderBy("datetime")
-    starts = F.coalesce(_seconds("datetime") - F.lag(_seconds("datetime")).over(in_order) > gap_seconds, F.lit(True))
+    starts = F.coalesce(epoch_seconds("datetime") - F.lag(epoch_seconds("datetime")).over(in_order) > gap_seconds, F.lit(True))
     visits = moments.withColumn("starts", starts.cast("int")).withColumn("visit", F.sum("starts").over(in_order))
     return (
         visits.groupBy("user_id", "visit")

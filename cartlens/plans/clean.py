@@ -34,6 +34,13 @@ def staying_lines(lines: DataFrame) -> DataFrame:
     return best.select("best.*")
 
 
+def staying_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines of `data_dir` that the job keeps, one per order id (lazy; nothing is written)."""
+    accepted, _ = quarantine.split_order_lines(tables.raw_orders(spark, data_dir))
+    # Only copies share all other values, and it does not matter which of them stays.
+    return staying_lines(accepted.withColumn("line", F.lit(0))).drop("line")
+
+
 def publish_clean(spark: SparkSession, raw_events: DataFrame, raw_orders: DataFrame, rules: list[quality.Rule],
                   root: str | None = None) -> Publication:
     """Split, load and report landed events and orders; returns the committed run.

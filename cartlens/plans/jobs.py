@@ -233,6 +233,11 @@ def late_arrivals(spark: SparkSession, data_dir: str, lateness_seconds: int = 36
     return profiling.late_arrivals(tables.raw_events(spark, data_dir), lateness_seconds)
 
 
+def frequent_searches(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """What shoppers search for most."""
+    return traffic.frequent_searches(prepared_events(spark, data_dir), k)
+
+
 # Daily order exports
 
 
