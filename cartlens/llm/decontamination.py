@@ -25,7 +25,8 @@ WINDOW_WORDS = 13
 
 # Benchmark text that one search holds in every task. A larger benchmark is
 # searched for in several passes, each with a share of the items.
-BYTES_A_SEARCH = 32_000_000
+# Each byte takes up to about 100 bytes in the search.
+BYTES_A_SEARCH = 1_000_000
 
 FOUND = "n_words long, spans array<array<long>>, items array<string>"
 

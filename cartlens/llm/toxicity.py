@@ -29,14 +29,13 @@ from cartlens.sources.tables import read_table
 
 # Labelled rows that the model learns from, chosen by hash; all of them if there are fewer.
 TRAINING_ROWS = 30_000
-# Lexicon entries, and candidates for them that are counted.
-ENTRIES = 400
-CANDIDATES = 20_000
+# An entry is surely at least so much more frequent in toxic texts than in clean ones (as a logarithm).
+SURE_WEIGHT = 2
 STEM_LETTERS = range(4, 9)
 MIN_DOCUMENTS = 3
 
 WORD = re.compile(r"\w+")
-QUOTED = re.compile(r'"[^"\n]{1,400}"|“[^”\n]{1,400}”|«[^»\n]{1,400}»|„[^“”\n]{1,400}[“”]')
+QUOTED = re.compile(r'"[^"\n]+"|“[^“”\n]+”|«[^«»\n]+»|„[^„“”\n]+[“”]')
 WINDOW_WORDS = 12
 QUOTED_SHARE = 0.25
 MISSPELT_SHARE = 0.5
@@ -219,14 +218,12 @@ def choose_entries(counts: list[tuple[str, int, int]], toxic: int, clean: int) -
     covered: set[str] = set()
     for part in sorted(support, key=lambda p: (-support[p] * weight[p], -len(p), p)):
         plain = part.rstrip("*")
-        if weight[part] < 2 or any(plain[:n] + "*" in chosen for n in STEM_LETTERS if n <= len(plain)):
+        if any(plain[:n] + "*" in chosen for n in STEM_LETTERS if n <= len(plain)):
             continue
         if part.endswith("*") and (support[part] < 1.3 * best_word.get(part, 0) or part in covered):
             continue
         chosen[part] = weight[part]
         covered |= {plain[:n] + "*" for n in STEM_LETTERS if n < len(plain)}
-        if len(chosen) == ENTRIES:
-            break
     return chosen
 
 
@@ -263,9 +260,12 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict:
     if not toxic or not clean:
         return model
     frequent = _document_counts(known.where("toxic")).where(F.col("n") >= MIN_DOCUMENTS)
-    in_toxic = {r["part"]: r["n"] for r in frequent.orderBy(F.desc("n"), "part").limit(CANDIDATES).collect()}
-    in_clean = {r["part"]: r["n"] for r in _document_counts(known.where("NOT toxic"), in_toxic).collect()}
-    model["weights"] = choose_entries([(p, n, in_clean.get(p, 0)) for p, n in in_toxic.items()], toxic, clean)
+    in_clean = _document_counts(known.where("NOT toxic")).withColumnRenamed("n", "n_clean")
+    both = frequent.join(in_clean, "part", "left").fillna(0, "n_clean")
+    a, b = F.col("n") + 0.5, F.col("n_clean") + 0.5
+    # One standard error less than the weight, so that few documents make no entry by chance.
+    sure = F.log(a / (toxic + 1) / (b / (clean + 1))) - F.sqrt(1 / a + 1 / b)
+    model["weights"] = choose_entries([tuple(r) for r in both.where(sure >= SURE_WEIGHT).collect()], toxic, clean)
     if not model["weights"]:
         return model
     weights = model["weights"]

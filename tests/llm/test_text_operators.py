@@ -203,6 +203,27 @@ def test_usual_words_are_no_misspellings():
     assert matches["hasty"] is None and matches["nasti"] == ("nasty", 1)
 
 
+def test_a_rare_term_is_learned_beside_very_many_others(spark):
+    # Words made up for the test: 600 terms, and one more that only few toxic texts have.
+    rng = random.Random(4)
+    terms, plain = [f"qz{i:04d}x" for i in range(600)], [f"word{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(plain, k=30) + (rng.choices(terms, k=20) if i % 2 else [])), i % 2) for i in range(1600)]
+    rows += [(2000 + i, " ".join(rng.choices(plain, k=30)) + " vrimpel", 1) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    # Further words of the same beginning count by their stem.
+    match = toxicity.Lexicon(model["weights"]).match
+    assert match("vrimpel") and all(match(t) for t in terms) and not any(match(p) for p in plain)
+    assert toxicity.fit(docs.limit(0), docs.limit(0))["weights"] == {}
+
+
+def test_long_quotations_are_quotations():
+    matches = toxicity.Matches({"nasty": 3.0})
+    filler = "and so on " * 100
+    quoted, open_quote = (toxicity.features(text, matches) for text in (f'he said "{filler} nasty {filler}"', f"he said « {filler} nasty"))
+    assert quoted[0] < open_quote[0]
+
+
 def test_quoted_and_scattered_hits_score_lower():
     matches = toxicity.Matches({"nasty": 3.0, "vile": 3.0})
     abuse = toxicity.features("you nasty vile thing " + "and so on " * 20, matches)
