@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import audiences, changes, matching, outliers, revenue
+from cartlens.operators import audiences, changes, matching, outliers, recommendations, revenue
 from cartlens.plans import jobs
 from cartlens.plans.clean import staying_orders
 from cartlens.sources.publish import Publication
@@ -41,6 +41,12 @@ def audience_overlap(spark: SparkSession, data_dir: str, root: str | None = None
     return audiences.audience_overlap(pub.read(DAILY_SKETCHES))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Products for each shopper's recommendations page, best first."""
+    interests = recommendations.user_interests(jobs.named_events(spark, data_dir, *recommendations.INTEREST))
+    return recommendations.product_recommendations(interests, recommendations.product_similarity(interests), n)
+
+
 def run_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows of the revenue table that change when orders come from the daily exports instead of the order export."""
     events, mean = jobs.prepared_events(spark, data_dir), F.lit(None).cast("double")
