@@ -4,8 +4,8 @@ Locations come from the session so the same code runs on a laptop and on a
 cluster: published datasets go under ``spark.cartlens.outputDir`` (default:
 ``<spark.sql.warehouse.dir>/cartlens``), and streaming progress goes under
 ``spark.sql.streaming.checkpointLocation`` or ``spark.checkpoint.dir``. On a
-cluster these must name shared storage; nothing here falls back to a
-machine-local temporary folder.
+cluster these must name shared storage. Without any of them, everything goes
+below the warehouse folder, which is local unless the session names another.
 """
 
 from __future__ import annotations
