@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.operators import audiences, changes, matching, outliers, recommendations, revenue
+from cartlens.operators import audiences, changes, forecast, matching, outliers, paths, recommendations, revenue
 from cartlens.plans import jobs
 from cartlens.plans.clean import staying_orders
 from cartlens.sources.publish import Publication
 
 DAILY_SKETCHES = "daily_step_sketches"
 ROW_CHANGES = "events_with_revenue_changes"
+PURCHASE_MODEL, PURCHASE_CHANCES, FORECAST_QUALITY = "purchase_model", "purchase_chances", "purchase_forecast_quality"
 
 
 def order_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +50,30 @@ def product_recommendations(spark: SparkSession, data_dir: str, n: int = 10) ->
     return recommendations.product_recommendations(interests, recommendations.product_similarity(interests), n)
 
 
+def page_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of purchases that the shop would lose without each page."""
+    return paths.page_influence(paths.page_moves(jobs.prepared_events(spark, data_dir)))
+
+
+def purchase_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2025, 2, 1),
+                      root: str | None = None) -> DataFrame:
+    """Each shopper's chance to buy in the four weeks from `cutoff`, and whether they did.
+
+    The model and the reached quality are published next to the chances. To
+    score later events, apply the published model to `forecast.user_levels`.
+    """
+    pub = Publication(spark, root)
+    try:
+        days = pub.stage("active_days", forecast.active_days(jobs.prepared_events(spark, data_dir), cutoff))
+        pub.write(PURCHASE_MODEL, forecast.learn(days))
+        pub.write(PURCHASE_CHANCES, forecast.purchase_chances(forecast.user_levels(days), pub.read(PURCHASE_MODEL)))
+        pub.write(FORECAST_QUALITY, forecast.forecast_quality(pub.read(PURCHASE_CHANCES)))
+        pub.commit()
+    finally:
+        pub.abandon()
+    return pub.read(PURCHASE_CHANCES)
+
+
 def run_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows of the revenue table that change when orders come from the daily exports instead of the order export."""
     events, mean = jobs.prepared_events(spark, data_dir), F.lit(None).cast("double")
