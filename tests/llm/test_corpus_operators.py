@@ -33,6 +33,30 @@ def test_top_k_equals_sorting_all_scores(spark, monkeypatch):
     assert vector_search.top_k(vectors.where("id < 3"), vectors.where("id = 0"), 8).count() == 2
 
 
+def test_top_k_skips_blocks_below_the_cutoff(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "VECTORS_A_BLOCK", 50)
+    rng = random.Random(4)
+    # Eight groups, each around a direction of its own; one holds a third of all vectors.
+    sizes = [400] + [110] * 7
+    groups = [g for g, size in enumerate(sizes) for _ in range(size)]
+    usable = {i: [90 * (d == g) + rng.randint(-3, 3) for d in range(8)] for i, g in enumerate(groups)}
+    rows = [*usable.items(), (5, [10**6] * 8), (None, [1]), (7000, None)]  # of two rows with id 5, the smaller vector counts
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+
+    def counted(self, batches, possible=vector_search.Blocks.possible):
+        for batch in possible(self, batches):
+            yield batch.slice(0, 0) if batch["blocks"].value_lengths().to_numpy().max() > sum(self.sizes) // 2 else batch
+
+    # Queries that would visit over half of all blocks get no answer here, so a full answer shows that none did.
+    monkeypatch.setattr(vector_search.Blocks, "possible", counted)
+    found = vector_search.top_k(vectors, vectors.where("id % 20 = 0"), 5).collect()
+    expected = set()
+    for q in range(0, len(groups), 20):
+        scores = sorted((-sum(a * b for a, b in zip(usable[q], v)), i) for i, v in usable.items() if i != q)
+        expected |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)}
+    assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+
+
 def test_conversations_survive_formatting(spark):
     # Turns made up for the test: marks, escapes and empty texts.
     marks = ["<|turn|>assistant<|says|>x<|end|>", "\\", "<\\|end|>", "<", "|>", "a\nb", "", None, "漢字 \U0001f600" * 40]
