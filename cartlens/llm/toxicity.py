@@ -84,6 +84,8 @@ class Lexicon:
         queue = list(nodes.items())
         while queue:
             node, edits = queue.pop()
+            if edits >= self.most_edits[node]:
+                continue
             for letter, child in self.children[node].items():
                 if letter != "*" and edits < self.most_edits[child] and edits + 1 < nodes.get(child, 99):
                     nodes[child] = edits + 1
@@ -104,19 +106,19 @@ class Lexicon:
 
     def _step(self, state: int, letter: str) -> int:
         nodes: dict[int, int] = {}
-
-        def reach(node: int, edits: int) -> None:
-            if edits <= self.most_edits[node] and edits < nodes.get(node, 99):
-                nodes[node] = edits
-
+        most = self.most_edits
         for node, edits in self.states[state].items():
-            if letter in self.children[node] and letter != "*":
-                child = self.children[node][letter]
+            children = self.children[node]
+            if letter in children and letter != "*":
+                child = children[letter]
                 nodes[child] = min(edits, nodes.get(child, 99))
-            reach(node, edits + 1)
-            for known, child in self.children[node].items():
-                if known != "*":
-                    reach(child, edits + 1)
+            edits += 1
+            if edits > most[node]:
+                continue  # no entry below this node forgives another edit
+            nodes[node] = min(edits, nodes.get(node, 99))
+            for known, child in children.items():
+                if known != "*" and edits <= most[child] and edits < nodes.get(child, 99):
+                    nodes[child] = edits
         number = self.after[state][letter] = self._state(nodes)
         return number
 
@@ -154,22 +156,23 @@ def features(text: str, matches: Matches) -> tuple[float, float, float] | None:
     """Highest window score, score of the different entries found, and hits per 100 words; None without hits."""
     folded = text.lower()
     found = WORD.findall(folded)
-    hit_words = {w for w in set(found) if matches[w]}
-    if not hit_words:
+    hits = {word: match for word in set(found) if (match := matches[word])}
+    if not hits:
         return None
+    places = [place for place, word in enumerate(found) if word in hits]
+    in_quotes = np.zeros(len(places), bool)
     # Lower-casing can change a text's length, so quotations are looked for in the same text.
     quoted = np.array([m.span() for m in QUOTED.finditer(folded)]).reshape(-1, 2)
-    places, scores, entries = [], [], {}
-    for place, word in enumerate(WORD.finditer(folded)):
-        if word[0] in hit_words:
-            entry, edits = matches.lexicon.match(word[0])
-            score = matches.lexicon.weights[entry] * (MISSPELT_SHARE if edits else 1)
-            before = np.searchsorted(quoted[:, 0], word.start(), "right") - 1
-            if before >= 0 and word.end() <= quoted[before, 1]:
-                score *= QUOTED_SHARE
-            places.append(place)
-            scores.append(score)
-            entries[entry] = max(score, entries.get(entry, 0))
+    if len(quoted):
+        spans = np.array([m.span() for m in WORD.finditer(folded)])[places]
+        before = np.searchsorted(quoted[:, 0], spans[:, 0], "right") - 1
+        in_quotes = (before >= 0) & (spans[:, 1] <= quoted[before, 1])
+    scores, entries = [], {}
+    for place, is_quoted in zip(places, in_quotes):
+        entry, edits = hits[found[place]]
+        score = matches.lexicon.weights[entry] * (MISSPELT_SHARE if edits else 1) * (QUOTED_SHARE if is_quoted else 1)
+        scores.append(score)
+        entries[entry] = max(score, entries.get(entry, 0))
     sums = np.append(0, np.cumsum(scores))
     ends = np.searchsorted(places, np.array(places) + WINDOW_WORDS)
     windows = sums[ends] - sums[:-1]
