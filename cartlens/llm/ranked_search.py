@@ -131,7 +131,8 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame([build_segment(ids, texts)])
 
     usable = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    return settle(usable.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(segments, SEGMENT), "search-index")
+    usable = usable.select("doc_id", F.col("text").cast("binary").alias("text"))
+    return settle(usable.mapInPandas(segments, SEGMENT), "search-index", large_rows=True)
 
 
 class Corpus(NamedTuple):

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cartlens.llm import ranked_search
@@ -62,6 +63,14 @@ def test_search_equals_scoring_every_document(spark, corpus, monkeypatch):
         assert sorted(map(tuple, found.collect()), key=str) == brute_force(docs, queries, 10)
 
 
+def test_tasks_read_few_segments_at_a_time(spark, corpus, monkeypatch):
+    monkeypatch.setattr(ranked_search, "SEGMENT_DOCS", 20)
+    index = ranked_search.build_index(spark.createDataFrame(corpus[0], "doc_id long, text string, rank int").coalesce(1))
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in index.inputFiles()]
+    groups = [f.row_group(n).num_rows for f in files for n in range(f.num_row_groups)]
+    assert sum(groups) == index.count() > 50 and max(groups) <= 4
+
+
 def test_bounds_spare_blocks(corpus):
     docs = [(i, t.encode()) for i, t, *_ in corpus[0] if t]
     index = ranked_search.build_segment([i for i, _ in docs if i is not None], [t for i, t in docs if i is not None])
