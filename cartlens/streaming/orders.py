@@ -1,96 +1,63 @@
 """Weekly revenue while purchases and orders both keep arriving.
 
-Purchase events and order lines are one stream, keyed by order id. For each
-order the state holds its latest line and how many purchases it has per week.
-Whatever arrives turns into signed changes: a first match adds purchases at
-the order's value, a later line takes them back and adds them at the new one.
-Changes are added up per batch and week, so the report reads few rows however
-long the job has run, and no order is too late to count.
+Purchase events and order lines are one stream. Of each batch, a log keeps how
+many purchases every order has per week, and the last line of every order. The
+report puts the batches together: purchases are added up, and each order has
+the value of its latest line, so it does not matter which came first and no
+order is too late to count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cartlens import schemas
 from cartlens.functions.calendar import monday_week_number
-from cartlens.functions.money import MONEY_DECIMAL, money_resum, money_sum, money_times
+from cartlens.functions.money import money_resum, money_times
 from cartlens.operators.exports import usable_lines
 from cartlens.operators.prepare import type_events
-from cartlens.operators.revenue import purchase_events, weekly_report
+from cartlens.operators.revenue import order_totals, purchase_events, weekly_report
 from cartlens.streaming.reports import StreamPaths, landed_events, start_updates
 
 EXPORTS_SCHEMA = f"line_id long, exported_at timestamp_ntz, {', '.join(f'{c} string' for c in schemas.RAW_ORDER_COLUMNS)}"
-STATE = "line_id long, revenue double, years array<int>, weeks array<int>, months array<int>, purchases array<long>"
-CHANGES = "year int, week int, month int, revenue double, purchases long"
-WEEKLY = f"year int, week int, month int, weekly_revenue {MONEY_DECIMAL}, weekly_revenue_huge double"
-
-
-def order_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to weekly revenue from new purchases and lines of one order."""
-    line_id, value, *known = state.get if state.exists else (None, None, [], [], [], [])
-    # Purchases by year and week: the first month, and their number.
-    weeks = {(y, w): (m, n) for y, w, m, n in zip(*known)}
-    before, old_value = dict(weeks), value
-    for rows in batches:
-        for row in rows.itertuples(index=False):
-            if pd.notna(row.line_id):
-                if line_id is None or row.line_id > line_id:
-                    line_id, value = int(row.line_id), float(row.revenue)
-            else:
-                week = int(row.year), int(row.week)
-                month, number = weeks.get(week, (int(row.month), 0))
-                weeks[week] = min(month, int(row.month)), number + int(row.purchases)
-    columns = [list(c) for c in zip(*[(y, w, m, n) for (y, w), (m, n) in weeks.items()])] or [[], [], [], []]
-    state.update((line_id, value, *columns))
-    changes = []
-    if value is not None:
-        for week, (month, number) in weeks.items():
-            if old_value is not None and week in before:
-                changes.append((*week, month, old_value, -before[week][1]))
-            changes.append((*week, month, value, number))
-    yield pd.DataFrame(changes, columns=["year", "week", "month", "revenue", "purchases"])
+LOG = "order_id long, year int, week int, month int, purchases long, line_id long, revenue double, batch_id long"
 
 
-def weekly_changes(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stream of changes from streams of typed `events` and usable order `lines`."""
+def purchases_and_lines(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """One stream of the purchases among typed `events` and of usable order `lines`."""
     none = lambda kind: F.lit(None).cast(kind)
     bought = purchase_events(events).select(
         "order_id", F.year("datetime").alias("year"), monday_week_number("datetime").cast("int").alias("week"), F.month("datetime").alias("month"),
         F.lit(1).cast("long").alias("purchases"), none("long").alias("line_id"), none("double").alias("revenue"),
     )
     priced = lines.select("order_id", *[none("int").alias(c) for c in ("year", "week", "month")], none("long").alias("purchases"), "line_id", "revenue")
-    return bought.unionByName(priced).groupBy("order_id").applyInPandasWithState(
-        order_changes, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    return bought.unionByName(priced)
 
 
-def changes_by_week(changes: DataFrame) -> DataFrame:
-    """Revenue that `changes` add to each week, exact."""
-    # Purchases at the same value are counted first; their total is that one value times their number.
-    value = money_sum("value", "amount")
-    changes = changes.withColumn("value", F.col("revenue"))
-    numbers = changes.groupBy("year", "week", "revenue").agg(F.min("month").alias("month"), F.sum("purchases").alias("purchases"))
-    each = changes.select("revenue", "value").distinct().groupBy("revenue").agg(*value).join(numbers, "revenue")
-    added = each.select("year", "week", "month", *money_times("amount", F.col("purchases"), "amount"))
-    return added.groupBy("year", "week").agg(F.min("month").alias("month"), *money_resum("amount", "weekly_revenue"))
+def by_order(arrived: DataFrame) -> DataFrame:
+    """What one batch has of each order: its purchases per week, and its last line in a row without a week."""
+    return arrived.groupBy("order_id", "year", "week").agg(
+        F.min("month").alias("month"), F.sum("purchases").alias("purchases"),
+        F.max("line_id").alias("line_id"), F.max_by("revenue", "line_id").alias("revenue"),
+    )
 
 
 def current_weeks(spark: SparkSession, log: str) -> DataFrame:
-    """Weekly revenue as all batches so far have it; a batch that was written again counts once."""
+    """Exact weekly revenue as all batches so far have it; a batch that was written again counts once."""
     try:
-        batches = spark.read.parquet(log).dropDuplicates(["batch_id", "year", "week"])
+        batches = spark.read.schema(LOG).parquet(log)
     except AnalysisException as err:
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], WEEKLY)
-    return batches.groupBy("year", "week").agg(F.min("month").alias("month"), *money_resum("weekly_revenue", "weekly_revenue"))
+        batches = spark.createDataFrame([], LOG)
+    week = ["order_id", "year", "week"]
+    bought = batches.where("purchases IS NOT NULL").groupBy(*week, "batch_id").agg(F.max("month").alias("month"), F.max("purchases").alias("purchases"))
+    bought = bought.groupBy(*week).agg(F.min("month").alias("month"), F.sum("purchases").alias("purchases"))
+    orders = batches.where("line_id IS NOT NULL").groupBy("order_id").agg(F.max_by("revenue", "line_id").alias("revenue"))
+    sold = bought.join(order_totals(orders), "order_id").select("year", "week", "month", *money_times("amount", F.col("purchases"), "revenue"))
+    return sold.groupBy("year", "week").agg(F.min("month").alias("month"), *money_resum("revenue", "weekly_revenue"))
 
 
 def stream_revenue_both_sides(spark: SparkSession, data_dir: str, location: str | None = None,
@@ -105,5 +72,5 @@ def stream_revenue_both_sides(spark: SparkSession, data_dir: str, location: str
     if max_files_per_trigger:
         exports = exports.option("maxFilesPerTrigger", max_files_per_trigger)
     exports = exports.parquet(f"{data_dir.rstrip('/')}/{schemas.ORDER_EXPORTS}*.parquet")
-    start_updates(weekly_changes(type_events(events), usable_lines(exports)), paths, summary=changes_by_week)
+    start_updates(purchases_and_lines(type_events(events), usable_lines(exports)), paths, summary=by_order)
     return weekly_report(current_weeks(spark, paths.output))
