@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from cartlens.operators import changes
 from cartlens.plans import jobs
+from cartlens.streaming.orders import by_order, purchases_and_lines
 from tests.conftest import data_root
 
 
@@ -68,3 +72,20 @@ def test_repeated_rows_shuffle_hashes_before_rows(spark, folder):
     text = plan(jobs.repeated_event_rows(spark, folder))
     assert "hashpartitioning(row_hash" in text
     assert "LeftSemi" in text
+
+
+def test_whole_rows_are_not_shuffled_to_find_few_of_them(spark, folder):
+    events = jobs.prepared_events(spark, folder).select("user_id", "page")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        texts = [plan(jobs.repeated_event_rows(spark, folder)), plan(changes.changed_rows(events, events.where("user_id > 5")))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for text in texts:
+        assert "BroadcastHashJoin" in text and not re.search("SortMergeJoin.*Left(Semi|Anti)", text)
+
+
+def test_streams_of_orders_run_no_python_for_each_order(spark, folder):
+    events, orders = jobs.prepared_events(spark, folder), jobs.latest_orders(spark, folder)
+    assert "HashAggregate" in (text := plan(by_order(purchases_and_lines(events, orders))))
+    assert not any(op in text for op in PYTHON_OPERATORS)
