@@ -17,31 +17,41 @@ def epoch_seconds(column: str) -> Column:
     return F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column))
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Visits: runs of one user's events, each at most `gap_seconds` after the one before.
-
-    Events are first counted per user and second, so that repeated rows and
-    busy accounts are small before they are put in order.
-    """
-    timed = events.where(F.col("user_id").isNotNull() & F.col("datetime").isNotNull())
-    counts = {f"{step}s": F.count_if(F.col("event_name") == step) for step in FUNNEL_STEPS}
-    moments = timed.groupBy("user_id", "datetime").agg(
-        F.count(F.lit(1)).alias("events"), *[c.alias(name) for name, c in counts.items()]
-    )
-    in_order = Window.partitionBy("user_id").orderBy("datetime")
-    starts = F.coalesce(epoch_seconds("datetime") - F.lag(epoch_seconds("datetime")).over(in_order) > gap_seconds, F.lit(True))
-    visits = moments.withColumn("starts", starts.cast("int")).withColumn("visit", F.sum("starts").over(in_order))
+def _joined_visits(parts: DataFrame, gap_seconds: int, *within: str) -> DataFrame:
+    """`parts` of visits with equal columns `within`, joined where the next begins at most `gap_seconds` after one's end."""
+    in_order = Window.partitionBy(*within).orderBy("session_start")
+    gap = epoch_seconds("session_start") - F.lag(epoch_seconds("session_end")).over(in_order)
+    starts = F.coalesce(gap > gap_seconds, F.lit(True)).cast("int")
+    numbered = parts.withColumn("starts", starts).withColumn("visit", F.sum("starts").over(in_order))
     return (
-        visits.groupBy("user_id", "visit")
+        numbered.groupBy(*within, "visit")
         .agg(
-            F.min("datetime").alias("session_start"),
-            F.max("datetime").alias("session_end"),
-            *[F.sum(name).alias(name) for name in ("events", *counts)],
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            *[F.sum(name).alias(name) for name in ("events", *[f"{step}s" for step in FUNNEL_STEPS])],
         )
         .drop("visit")
     )
 
 
+def visits_by_day(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits as in `user_sessions`, but cut at midnight, with their `day`."""
+    timed = events.where(F.col("user_id").isNotNull() & F.col("datetime").isNotNull())
+    counts = [F.count_if(F.col("event_name") == step).alias(f"{step}s") for step in FUNNEL_STEPS]
+    moments = timed.groupBy("user_id", "datetime").agg(F.count(F.lit(1)).alias("events"), *counts)
+    moments = moments.withColumnRenamed("datetime", "session_start").withColumn("session_end", F.col("session_start"))
+    return _joined_visits(moments.withColumn("day", F.col("session_start").cast("date")), gap_seconds, "user_id", "day")
+
+
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Visits: runs of one user's events, each at most `gap_seconds` after the one before.
+
+    Events are first counted per user and second and put in order day by day,
+    so that no task has to hold all events of a busy account.
+    """
+    return _joined_visits(visits_by_day(events, gap_seconds), gap_seconds, "user_id")
+
+
 def abandoned_carts(events: DataFrame) -> DataFrame:
     """Products that a user put in the cart after buying them last, or without ever buying them."""
     key = ["user_id", "product_id"]

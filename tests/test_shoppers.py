@@ -6,7 +6,9 @@ import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartlens.operators import shoppers
 from cartlens.plans import jobs
 from tests.compare import normalise
 
@@ -76,3 +78,16 @@ def test_revenue_by_source_page(spark, odd, events):
         entry[0] += len(orders[p.order_id])
         entry[1] += sum(orders[p.order_id])
     assert normalise(jobs.revenue_by_source_page(spark, odd).collect(), 4) == normalise([(k, *v) for k, v in totals.items()], 4)
+
+
+def test_a_busy_account_is_shared_between_tasks(spark):
+    """One shopper active every ten minutes for 60 days: a single visit, put in order day by day."""
+    at = F.timestamp_add("MINUTE", F.col("id") * 10, F.lit("2024-01-01").cast("timestamp_ntz"))
+    events = spark.range(60 * 144).select(F.lit(1).alias("user_id"), at.alias("datetime"), F.lit("view").alias("event_name"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        days = shoppers.visits_by_day(events).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(days) > 1 and sum(r["count"] for r in days) == 60
+    assert [r.events for r in shoppers.user_sessions(events).collect()] == [60 * 144]
