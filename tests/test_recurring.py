@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlens.operators import exports, forecast, paths, prepare, quarantine, revenue
 from cartlens.plans import batch, findings, jobs, recurring
 from cartlens.sources import tables
-from cartlens.sources.publish import read_published
+from cartlens.sources.publish import current_versions, read_published
 from tests.compare import normalise
 
 
@@ -58,6 +58,16 @@ def test_recurring_runs_publish_what_one_run_would(spark, odd, tmp_path, out_roo
     assert [tuple(r) for r in recurring.incremental_run(spark, data, out_root).collect()] == runs, "nothing new, nothing changed"
 
 
+def test_events_without_an_order_are_exported_once(spark, odd, tmp_path, out_root):
+    data = land_until(odd, tmp_path / "data", dt.datetime(2024, 2, 1))
+    recurring.incremental_run(spark, data, out_root)
+    accepted = quarantine.split_events(tables.raw_events(spark, data))[0]
+    with_order = accepted.where("order_id IS NOT NULL").count()
+    last = current_versions(spark, out_root)["events_with_revenue"]
+    assert 0 < spark.read.csv(last.path, header=True).count() == with_order < accepted.count()
+    assert len(last.parts) == 2 and read_published(spark, "events_with_revenue", out_root).count() == accepted.count()
+
+
 def test_failed_run_leaves_the_last_one(spark, odd, tmp_path, out_root):
     data = land_until(odd, tmp_path / "data", dt.datetime(2024, 1, 1))
     recurring.incremental_run(spark, data, out_root)
